@@ -1,10 +1,12 @@
-"""Numbering rows within groups without funnelling a large group through one task.
+"""Order-dependent window work within groups, without funnelling a large group through one task.
 
-``row_number()`` over a window partitioned by the group puts every row of a
-group into one task, so a topic partition holding a third of the data would be
-sorted by a single core. :func:`rank_within` splits each group into ranges of
-its first order column, sized from the group's row count, numbers rows inside
-each range in parallel and adds the prefix sum of the range counts.
+A window partitioned by the group puts every row of a group into one task, so a
+topic partition holding a third of the data would be sorted by a single core.
+Here each group is split into ranges of its first order column, sized from the
+group's row count (min, max and count are exact and deterministic, so every use
+of the split agrees). Work runs per range in parallel; what crosses a range
+boundary (a running count, a running maximum, the last row) is carried over by
+a small per-range table.
 """
 
 from __future__ import annotations
@@ -29,24 +31,25 @@ def _orderable_number(df: DataFrame, name: str) -> Column:
     return c.cast("double")
 
 
-def rank_within(
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` where null keys match null keys (a null group is still a group)."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") for c in cols], *[F.col(c) for c in right.columns if c not in cols]
+    )
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
+    return left.join(renamed, on=cond, how=how).drop(*[f"_r_{c}" for c in cols])
+
+
+def range_buckets(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    out: str = "rank",
+    order_col: str,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     small_groups: bool = False,
 ) -> DataFrame:
-    """Add ``out``: the 0-based position of each row within its group in ``order_cols`` order.
-
-    ``order_cols`` must be unique within a group and ascending; the first one must
-    be numeric, a date or a timestamp. ``small_groups`` says the number of groups is
-    bounded by configuration (such as the topics of a layout), so the per-group
-    statistics are broadcast; otherwise adaptive execution picks the join.
-    """
+    """Add ``_bucket``: a range number within the group, non-decreasing in ``order_col``."""
     group_cols = list(group_cols)
-    order_cols = list(order_cols)
-    v = _orderable_number(df, order_cols[0])
+    v = _orderable_number(df, order_col)
     stats = df.groupBy(*group_cols).agg(
         F.min(v).alias("_lo"),
         F.max(v).alias("_hi"),
@@ -54,14 +57,33 @@ def rank_within(
     )
     if small_groups:
         stats = F.broadcast(stats)
-    tagged = df.join(stats, on=group_cols, how="left")
+    tagged = join_null_safe(df, stats, group_cols, how="left")
     width = F.col("_hi") - F.col("_lo") + F.lit(1.0)
     bucket = F.coalesce(
         F.least(F.col("_nb") - 1, F.floor((v - F.col("_lo")) * F.col("_nb") / width)).cast("long"),
         F.lit(0).cast("long"),
     )
-    tagged = tagged.withColumn("_bucket", bucket).drop("_lo", "_hi", "_nb")
+    return tagged.withColumn("_bucket", bucket).drop("_lo", "_hi", "_nb")
+
 
+def rank_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    out: str = "rank",
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    small_groups: bool = False,
+) -> DataFrame:
+    """Add ``out``: the 0-based position of each row within its group in ``order_cols`` order.
+
+    ``order_cols`` must be unique within a group and ascending; the first one must
+    be numeric, a date or a timestamp. ``small_groups`` says the number of groups is
+    bounded by configuration (such as the topics of a layout), so the per-group
+    tables are broadcast; otherwise adaptive execution picks the join.
+    """
+    group_cols = list(group_cols)
+    order_cols = list(order_cols)
+    tagged = range_buckets(df, group_cols, order_cols[0], rows_per_range, small_groups)
     local = tagged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)) - 1,
@@ -72,7 +94,66 @@ def rank_within(
     if small_groups:
         starts = F.broadcast(starts)
     return (
-        local.join(starts, on=[*group_cols, "_bucket"], how="inner")
+        join_null_safe(local, starts, [*group_cols, "_bucket"])
         .withColumn(out, (F.col("_start") + F.col("_local")).cast("long"))
         .drop("_bucket", "_local", "_start")
     )
+
+
+def previous_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    cols: Sequence[str],
+    out: str = "previous",
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    small_groups: bool = False,
+) -> DataFrame:
+    """Add ``out``: ``struct(cols)`` of the previous row of the group in ``order_col`` order, null for the first.
+
+    ``order_col`` must be unique within a group.
+    """
+    group_cols = list(group_cols)
+    tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups)
+    w = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
+    row = F.struct(*[F.col(c) for c in cols])
+    local = tagged.withColumn("_prev", F.lag(row).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    tails = tagged.groupBy(*group_cols, "_bucket").agg(F.max_by(row, F.col(order_col)).alias("_tail"))
+    carried = tails.select(
+        *group_cols,
+        "_bucket",
+        F.lag("_tail").over(Window.partitionBy(*group_cols).orderBy("_bucket")).alias("_carry"),
+    )
+    if small_groups:
+        carried = F.broadcast(carried)
+    return (
+        join_null_safe(local, carried, [*group_cols, "_bucket"])
+        .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
+        .drop("_bucket", "_prev", "_first", "_carry")
+    )
+
+
+def running_max_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out: str = "seen",
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    small_groups: bool = False,
+) -> DataFrame:
+    """Add ``out``: the largest ``value_col`` among earlier rows of the group (null for the first row)."""
+    group_cols = list(group_cols)
+    tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups)
+    w = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local_max", F.max(value_col).over(w))
+    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(F.max(value_col).alias("_bmax"))
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*group_cols, "_bucket", F.max("_bmax").over(before).alias("_carry"))
+    if small_groups:
+        carried = F.broadcast(carried)
+    return (
+        join_null_safe(local, carried, [*group_cols, "_bucket"])
+        .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
+        .drop("_bucket", "_local_max", "_carry")
+    )
