@@ -92,12 +92,13 @@ def compact_files(
     return compact(spark, f"{target}/small", f"{target}/compacted", target_bytes).select(*COMPACT_COLUMNS)
 
 
-# Targets fed from one pass: name and the condition a record must meet.
-MULTI_INSERT_TARGETS = {
-    "keyed": F.col("key").isNotNull(),
-    "keyless": F.col("key").isNull(),
-    "large": F.coalesce(F.octet_length("value"), F.lit(0)) > 4096,
-}
+def multi_insert_targets() -> dict:
+    """Targets fed from one pass: name and the condition a record must meet."""
+    return {
+        "keyed": F.col("key").isNotNull(),
+        "keyless": F.col("key").isNull(),
+        "large": F.coalesce(F.octet_length("value"), F.lit(0)) > 4096,
+    }
 
 
 def multi_insert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def multi_insert(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     target = out_dir or job_dir(spark, "multi_insert")
     df = read_table(spark, base_dir, "topic_records")
     tags = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in MULTI_INSERT_TARGETS.items()]), lambda t: t.isNotNull()
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in multi_insert_targets().items()]), lambda t: t.isNotNull()
     )
     df.withColumn("target", F.explode(tags)).write.mode("errorifexists").partitionBy("target").parquet(target)
     return spark.read.parquet(target).groupBy("target").agg(F.count(F.lit(1)).alias("rows"))
