@@ -84,19 +84,19 @@ def rank_within(
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     tagged = range_buckets(df, group_cols, order_cols[0], rows_per_range, small_groups)
-    local = tagged.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)) - 1,
+    part = Window.partitionBy(*group_cols, "_bucket")
+    local = tagged.withColumn("_local", F.row_number().over(part.orderBy(*order_cols)) - 1).withColumn(
+        "_range_rows", F.count(F.lit(1)).over(part)
     )
-    counts = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy(*group_cols, "_bucket").agg(F.max("_range_rows").alias("_range_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*group_cols, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    starts = counts.select(*group_cols, "_bucket", F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_start"))
     if small_groups:
         starts = F.broadcast(starts)
     return (
         join_null_safe(local, starts, [*group_cols, "_bucket"])
         .withColumn(out, (F.col("_start") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_local", "_start")
+        .drop("_bucket", "_local", "_start", "_range_rows")
     )
 
 
@@ -115,10 +115,15 @@ def previous_within(
     """
     group_cols = list(group_cols)
     tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups)
-    w = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
+    part = Window.partitionBy(*group_cols, "_bucket")
+    w = part.orderBy(order_col)
     row = F.struct(*[F.col(c) for c in cols])
-    local = tagged.withColumn("_prev", F.lag(row).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    tails = tagged.groupBy(*group_cols, "_bucket").agg(F.max_by(row, F.col(order_col)).alias("_tail"))
+    local = (
+        tagged.withColumn("_prev", F.lag(row).over(w))
+        .withColumn("_first", F.row_number().over(w) == 1)
+        .withColumn("_tail", F.max_by(row, F.col(order_col)).over(part))
+    )
+    tails = local.groupBy(*group_cols, "_bucket").agg(F.first("_tail").alias("_tail"))
     carried = tails.select(
         *group_cols,
         "_bucket",
@@ -129,7 +134,7 @@ def previous_within(
     return (
         join_null_safe(local, carried, [*group_cols, "_bucket"])
         .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
-        .drop("_bucket", "_prev", "_first", "_carry")
+        .drop("_bucket", "_prev", "_first", "_carry", "_tail")
     )
 
 
@@ -145,9 +150,10 @@ def running_max_before(
     """Add ``out``: the largest ``value_col`` among earlier rows of the group (null for the first row)."""
     group_cols = list(group_cols)
     tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups)
-    w = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("_local_max", F.max(value_col).over(w))
-    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(F.max(value_col).alias("_bmax"))
+    part = Window.partitionBy(*group_cols, "_bucket")
+    w = part.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local_max", F.max(value_col).over(w)).withColumn("_bmax", F.max(value_col).over(part))
+    per_bucket = local.groupBy(*group_cols, "_bucket").agg(F.max("_bmax").alias("_bmax"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*group_cols, "_bucket", F.max("_bmax").over(before).alias("_carry"))
     if small_groups:
@@ -155,5 +161,5 @@ def running_max_before(
     return (
         join_null_safe(local, carried, [*group_cols, "_bucket"])
         .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
-        .drop("_bucket", "_local_max", "_carry")
+        .drop("_bucket", "_local_max", "_carry", "_bmax")
     )

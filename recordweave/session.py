@@ -29,3 +29,14 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet and read it back, cutting its lineage.
+
+    Used where a DataFrame that is itself the result of shuffles feeds several
+    branches of a later plan: the branches then scan the written table instead of
+    recomputing it, and a lost executor never forces a recomputation from the start.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
