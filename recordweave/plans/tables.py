@@ -42,7 +42,10 @@ def bucketed_join(spark: SparkSession, base_dir: str, buckets: int = 8, out_dir:
         read_table(spark, base_dir, "send_receipts").dropDuplicates(["record_id", "attempt"]).select("record_id", "attempt", "error"),
         _table_name("receipts_b"), buckets, "record_id", f"{target}/receipts",
     )
-    return outbox.join(receipts, on="record_id", how="inner").select("record_id", "attempt", "topic", "key", "error")
+    # Both sides share the bucketing, so a sort-merge join reads them bucket by bucket with no exchange.
+    return outbox.hint("merge").join(receipts, on="record_id", how="inner").select(
+        "record_id", "attempt", "topic", "key", "error"
+    )
 
 
 BUCKETED_JOIN_SQL = """
