@@ -113,3 +113,32 @@ def compacted_topic_view(spark: SparkSession, base_dir: str, table_dir: str | No
     )
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select("topic", "key", utf8_text("value").alias("value"), "partition", "offset")
+
+
+def commit_resets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commits that moved a group's position backwards: below the highest offset it committed before.
+
+    Exact copies of commits count once. Commits are ordered by commit_ts, then
+    committed_offset; ``previous_high`` is the highest earlier committed offset.
+    """
+    commits = _commits(spark, base_dir).select("group_id", "topic", "partition", "commit_ts", "committed_offset").distinct()
+    from pyspark.sql import Window
+
+    w = (
+        Window.partitionBy("group_id", "topic", "partition")
+        .orderBy("commit_ts", "committed_offset")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        commits.withColumn("previous_high", F.max("committed_offset").over(w))
+        .where(F.col("committed_offset") < F.col("previous_high"))
+        .select("group_id", "topic", "partition", "commit_ts", "committed_offset", "previous_high")
+    )
+
+
+COMMIT_RESETS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, partition, commit_ts, committed_offset FROM offset_commits),
+w AS (SELECT *, max(committed_offset) OVER (PARTITION BY group_id, topic, partition ORDER BY commit_ts, committed_offset
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_high FROM c)
+SELECT group_id, topic, partition, commit_ts, committed_offset, previous_high FROM w WHERE committed_offset < previous_high
+"""

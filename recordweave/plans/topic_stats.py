@@ -232,3 +232,30 @@ def column_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return one.select(F.col("_rows").alias("rows"), F.inline(entries)).select(
         "column_name", "rows", "nulls", "min_value", "max_value", "approx_distinct"
     )
+
+
+def offset_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: distinct offsets, offset range, offsets missing inside it and number of gaps.
+
+    A gap is a pair of neighbouring distinct offsets more than one apart, such as
+    left by compaction or by transaction markers.
+    """
+    offsets = _records(spark, base_dir).select("topic", "partition", "offset").distinct()
+    with_prev = previous_within(offsets, ["topic", "partition"], "offset", ["offset"], out="prev")
+    return with_prev.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("distinct_offsets"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("missing_offsets"),
+        F.count_if(F.col("offset") - F.col("prev.offset") > 1).alias("gaps"),
+    )
+
+
+OFFSET_GAP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset" FROM topic_records),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS p FROM d)
+SELECT topic, partition, count(*) AS distinct_offsets, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       count(*) FILTER (WHERE "offset" - p > 1) AS gaps
+FROM l GROUP BY topic, partition
+"""

@@ -60,3 +60,48 @@ def with_micros(df: DataFrame, col: str) -> DataFrame:
 
 def from_micros(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, F.timestamp_micros(F.col(col)))
+
+
+# Plain-text ledger formats: control-A with \N for null, a two-character separator,
+# and quoted CSV with doubled quotes.
+CONTROL_A = "\x01"
+NULL_TOKEN = "\\N"
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = CONTROL_A, null_token: str = NULL_TOKEN) -> None:
+    """Unquoted separated text, one line per row; null written as ``null_token``."""
+    (
+        df.write.mode("errorifexists")
+        .option("sep", sep)
+        .option("quote", "\u0000")
+        .option("nullValue", null_token)
+        .option("emptyValue", "")
+        .option("header", False)
+        .csv(path)
+    )
+
+
+def write_multidelim(df: DataFrame, path: str, sep: str = "##") -> None:
+    """Unquoted text with a multi-character separator; null written as an empty field."""
+    (
+        df.write.mode("errorifexists")
+        .option("sep", sep)
+        .option("quote", "\u0000")
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("header", False)
+        .csv(path)
+    )
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Quoted CSV with a header: quotes doubled, empty strings quoted, null as an empty field."""
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .csv(path)
+    )

@@ -100,3 +100,14 @@ def test_ledger_upsert_keeps_latest_line_per_id(spark, sf, scratch):
     assert got.count() == lines.select("id").distinct().count()
     latest = lines.groupBy("id").agg(F.max("landed_at").alias("landed_at"))
     assert _same(got.select("id", "landed_at"), latest)
+
+
+def test_ledger_text_round_trip(spark, sf, scratch):
+    files = _table(spark, sf, "text_drops")
+    rows = ledger.read_delimited_files(files).select(*ledger.LEDGER_COLUMNS)
+    got = ledger.ledger_text_round_trip(spark, sf, out_dir=f"{scratch}/text")
+    for fmt in ("delimited", "csv"):
+        assert _same(got.where(F.col("format") == fmt).drop("format"), rows), fmt
+    # The ## format writes null and empty text alike and reads both back as null.
+    blanked = rows.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) for c in ledger.LEDGER_COLUMNS])
+    assert _same(got.where(F.col("format") == "multidelim").drop("format"), blanked)
