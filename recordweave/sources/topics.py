@@ -39,3 +39,13 @@ def read_partitions(records: DataFrame, topic: str, partitions: Iterable[int]) -
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); rows sharing these are replayed copies."""
     return records.dropDuplicates(["topic", "partition", "offset"])
+
+
+def generate_records(spark, topic: str, n: int) -> DataFrame:
+    """``n`` keyed text records of one topic: key ``i`` and value ``<topic>-i`` for i in 0..n-1."""
+    ids = spark.range(n)
+    return ids.select(
+        F.lit(topic).alias("topic"),
+        F.col("id").cast("string").alias("key"),
+        F.concat(F.lit(f"{topic}-"), F.col("id").cast("string")).alias("value"),
+    )

@@ -71,3 +71,10 @@ def test_resize_impact_counts(spark):
     for r in rows:
         if r.keys == 1 and r.records == 2:
             assert (r.old_partition, r.new_partition) == (brute.spread("a") % 3, brute.spread("a") % 4)
+
+
+def test_generate_records(spark):
+    from recordweave.sources.topics import generate_records
+
+    rows = generate_records(spark, "test-2", 100).collect()
+    assert len(rows) == 100 and rows[0].key == "0" and rows[99].value == "test-2-99"
