@@ -59,7 +59,7 @@ def committed_positions(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/positions").groupBy("topic", "partition").agg(F.max("position").alias("position"))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -166,18 +166,49 @@ def partition_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def keyless_rate_stream(spark: SparkSession, topic: str, n: int, value: str = "ping", rows_per_second: int = 10) -> DataFrame:
-    """An unbounded stream of one constant keyless value, spread round robin over ``n`` partitions."""
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+def keyless_records(ticks: DataFrame, topic: str, n: int, value: str, seq: str, time_col: str = "timestamp") -> DataFrame:
+    """One keyless record with a constant value per tick; partition is the tick's sequence number modulo ``n``."""
     return ticks.select(
         F.lit(topic).alias("topic"),
-        F.pmod(F.col("value"), F.lit(n)).cast("int").alias("partition"),
-        F.col("timestamp"),
+        F.pmod(F.col(seq), F.lit(n)).cast("int").alias("partition"),
+        F.col(time_col).alias("timestamp"),
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.lit(value), "UTF-8").alias("value"),
     )
 
 
+def keyless_rate_stream(spark: SparkSession, topic: str, n: int, value: str = "ping", rows_per_second: int = 10) -> DataFrame:
+    """An unbounded stream of one constant keyless value, spread round robin over ``n`` partitions."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    return keyless_records(ticks, topic, n, value, seq="value")
+
+
+def keyless_producer_handler(out_dir: str, topic: str, n: int, value: str, order: list[str]):
+    """foreachBatch handler emitting one keyless constant record per arriving tick, round robin over ``n``.
+
+    The cycle continues across micro-batches: each batch stores its row count, and
+    a batch starts where the counts of all earlier batches end. A replayed batch
+    reads the same earlier counts and rewrites the same output.
+    """
+    from recordweave.operators.sequencing import rank_within
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = _read_or_empty(spark, f"{out_dir}/counts", "rows long, batch_id long")
+        start = counts.where(F.col("batch_id") < batch_id).agg(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
+        ticks = rank_within(batch.withColumn("_all", F.lit(0)), ["_all"], order, out="_seq", small_groups=True)
+        out = keyless_records(ticks.withColumn("_seq", F.col("_seq") + start), topic, n, value, seq="_seq").persist()
+        try:
+            out.write.mode("overwrite").parquet(batch_path(f"{out_dir}/records", batch_id))
+            spark.createDataFrame([(out.count(),)], "rows long").write.mode("overwrite").parquet(
+                batch_path(f"{out_dir}/counts", batch_id)
+            )
+        finally:
+            out.unpersist()
+
+    return handle
+
+
 
 
 def ledger_handler(out_dir: str):
