@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used by the tests."""
+"""Plain-Python versions of the computations, used to check the Spark jobs."""
 
 from __future__ import annotations
 
