@@ -39,7 +39,7 @@ def bucketed_join(spark: SparkSession, base_dir: str, buckets: int = 8, out_dir:
         _table_name("outbox_b"), buckets, "record_id", f"{target}/outbox",
     )
     receipts = save_bucketed(
-        read_table(spark, base_dir, "send_receipts").dropDuplicates(["record_id", "attempt"]).select("record_id", "attempt", "error"),
+        read_table(spark, base_dir, "send_receipts").distinct().select("record_id", "attempt", "error"),
         _table_name("receipts_b"), buckets, "record_id", f"{target}/receipts",
     )
     # Both sides share the bucketing, so a sort-merge join reads them bucket by bucket with no exchange.
