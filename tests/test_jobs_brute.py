@@ -14,9 +14,17 @@ from recordweave.sources.landed_files import ACCESS_LINE
 from tests import brute
 
 
-@pytest.fixture(scope="module")
-def sf(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(data_dir, request):
+    return os.path.join(data_dir, request.param)
+
+
+def _k(v):
+    return None if isinstance(v, float) and v != v else v
+
+
+def _text(b):
+    return None if b is None else bytes(b).decode("utf-8", "replace")
 
 
 def _payments(sf):
@@ -30,7 +38,7 @@ def _payments(sf):
         except Exception:
             return 0
 
-    df = df.assign(account=df.key.map(lambda k: None if k is None else bytes(k).decode("utf-8", "replace")), x=df.value.map(amount))
+    df = df.assign(account=df.key.map(_text), x=df.value.map(amount))
     return df.sort_values(["timestamp", "partition", "offset"])
 
 
@@ -39,7 +47,7 @@ def test_max_nonadjacent_sum_brute(spark, sf):
     expected = {}
     for acct, g in df.groupby("account", dropna=False):
         xs = list(g.x)
-        expected[acct] = None if min(xs) < 0 else brute.nonadjacent(xs)
+        expected[_k(acct)] = None if min(xs) < 0 else brute.nonadjacent(xs)
     got = {r.account: r.best for r in sequences.max_nonadjacent_sum(spark, sf).collect()}
     assert got == expected
 
@@ -50,7 +58,7 @@ def test_max_nonadjacent_sum_circular_brute(spark, sf):
     expected = {}
     for acct, g in df.groupby("account", dropna=False):
         hours = g.groupby("hour").x.sum().to_dict()
-        expected[acct] = brute.nonadjacent_circular([int(hours.get(h, 0)) for h in range(24)])
+        expected[_k(acct)] = brute.nonadjacent_circular([int(hours.get(h, 0)) for h in range(24)])
     got = {r.account: r.best for r in sequences.max_nonadjacent_sum_circular(spark, sf).collect()}
     assert got == expected
 
@@ -59,9 +67,16 @@ def test_recent_distinct_items_brute(spark, sf):
     df = pd.read_parquet(os.path.join(sf, "topic_records.parquet"))
     df = df[df.topic == "web-clicks"].drop_duplicates(["topic", "partition", "offset"]).sort_values(["timestamp", "partition", "offset"])
     expected = {}
-    for k, g in df.groupby(df.key.map(lambda b: bytes(b).decode("utf-8", "replace"))):
-        items = [json.loads(bytes(v).decode("utf-8", "replace")).get("k") for v in g.value]
-        expected[k] = brute.lru([i for i in items if i is not None], 5)
+    for k, g in df.groupby(df.key.map(_text), dropna=False):
+        items = []
+        for v in g.value:
+            try:
+                item = json.loads(_text(v)).get("k") if v is not None else None
+            except Exception:
+                item = None
+            items.append(item if item is None or isinstance(item, str) else json.dumps(item))
+        if any(i is not None for i in items):
+            expected[_k(k)] = brute.lru([i for i in items if i is not None], 5)
     got = {}
     for r in sequences.recent_distinct_items(spark, sf).orderBy("key", "rank").collect():
         got.setdefault(r.key, []).append(r.item)
