@@ -89,3 +89,42 @@ def test_keyless_rate_stream_spreads_round_robin(spark, scratch):
     assert got.where(F.col("key").isNotNull()).count() == 0
     assert {r.partition for r in got.select("partition").distinct().collect()} <= {0, 1, 2}
     assert os.path.isdir(f"{scratch}/ck")
+
+
+def test_ledger_ingest_processes_each_file_once(spark, scratch):
+    from recordweave.streaming import jobs
+
+    root = f"{scratch}/landing-root/landing/ledger"
+    # Made-up ledger lines: good ones, a short line, a bad id, CRLF and a missing final newline.
+    files = {
+        "dt=2026-09-01/a.txt": "1\x01Ann\x0112.5\x01TRUE\x012026-09-01\n2\x01Bo\x01n/a\x01t\x01\\N\nshort\x01x\n",
+        "dt=2026-09-02/b.txt": "3\x01数据\x01-1\x01false\x01\r\nx9\x01Bad\x011\x01true\x01d",
+    }
+
+    def land(name):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(files[name])
+
+    def run():
+        stream = jobs.ledger_file_stream(spark, f"{scratch}/landing-root/landing/ledger/*/*")
+        return jobs.ingest_ledger(stream, f"{scratch}/group", f"{scratch}/out")
+
+    land("dt=2026-09-01/a.txt")
+    run()
+    land("dt=2026-09-02/b.txt")
+    got = run()
+    rows = sorted((r.id, r.name, r.amount, r.active, r.dt) for r in got.collect())
+    assert rows == [(1, "Ann", 12.5, True, "2026-09-01"), (2, "Bo", None, None, None), (3, "数据", -1.0, False, "")]
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 2
+
+
+def test_two_groups_consume_independently(spark, scratch):
+    from recordweave.streaming import jobs
+
+    src = f"{scratch}/src"
+    _records(spark, 0, 40).repartition(4).write.parquet(src)
+    first = jobs.sink_records(jobs.record_stream(spark, src, SCHEMA), f"{scratch}/g1", f"{scratch}/s1")
+    second = jobs.sink_records(jobs.record_stream(spark, src, SCHEMA, files_per_batch=2), f"{scratch}/g2", f"{scratch}/s2")
+    assert first.count() == 40 and first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
