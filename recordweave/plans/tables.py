@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.session import job_dir, read_table
+from recordweave.sources.formats import clustered
 from recordweave.sources.topics import RECORD_COLUMNS
 
 COMPACT_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -66,7 +67,7 @@ def parquet_topic_layout(spark: SparkSession, base_dir: str, out_dir: str | None
     """Landed records written under one folder per topic and partition, read back with their types."""
     target = out_dir or job_dir(spark, "parquet_topic_layout")
     df = read_table(spark, base_dir, "topic_records")
-    df.write.mode("errorifexists").partitionBy("topic", "partition").parquet(target)
+    clustered(df, "topic", "partition").write.mode("errorifexists").partitionBy("topic", "partition").parquet(target)
     return spark.read.schema(df.schema).parquet(target).select(*RECORD_COLUMNS)
 
 
@@ -115,7 +116,7 @@ def multi_insert(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     tags = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in multi_insert_targets().items()]), lambda t: t.isNotNull()
     )
-    df.withColumn("target", F.explode(tags)).write.mode("errorifexists").partitionBy("target").parquet(target)
+    clustered(df.withColumn("target", F.explode(tags)), "target").write.mode("errorifexists").partitionBy("target").parquet(target)
     return spark.read.parquet(target).groupBy("target").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def clustered(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by the folders of a partitioned write.
+
+    Each folder then gets few, large files instead of one file per task. Adaptive
+    execution still splits a folder that holds a large share of the rows across
+    several tasks.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def require_hive(spark: SparkSession, what: str) -> None:
     """Raise a clear error unless the session has the Hive catalog."""
     impl = spark.conf.get("spark.sql.catalogImplementation", "in-memory")

@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from recordweave.functions.text import record_line, utf8_text
 from recordweave.operators.routing import route_records
+from recordweave.sources.formats import clustered
 
 
 def record_lines(records: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def route_and_write_handler(out_dir: str, counts):
             routed.where(F.col("rule") == "invalid").write.mode("overwrite").parquet(
                 batch_path(f"{out_dir}/quarantine", batch_id)
             )
-            routed.where(F.col("rule") != "invalid").drop("rule").write.mode("overwrite").partitionBy(
+            clustered(routed.where(F.col("rule") != "invalid").drop("rule"), "topic", "partition").write.mode("overwrite").partitionBy(
                 "topic", "partition"
             ).parquet(batch_path(f"{out_dir}/topics", batch_id))
         finally:
