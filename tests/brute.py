@@ -70,3 +70,46 @@ def lru(items: list, k: int) -> list:
             order.remove(it)
         order.insert(0, it)
     return order[:k]
+
+
+def route(records, counts):
+    """Producer routing over (record_id, topic, key, partition) tuples: {record_id: (partition, rule)}."""
+    out = {}
+    keyless = {}
+    for rid, topic, key, explicit in sorted(records, key=lambda r: r[0]):
+        n = counts.get(topic)
+        if explicit is not None:
+            out[rid] = (explicit, "explicit") if n is not None and 0 <= explicit < n else (None, "invalid")
+        elif key is not None:
+            out[rid] = (spread(key) % n, "key")
+        else:
+            r = keyless.get(topic, 0)
+            keyless[topic] = r + 1
+            out[rid] = (r % n, "round_robin")
+    return out
+
+
+def lines(body):
+    pieces = body.split("\n")
+    if pieces and pieces[-1] == "":
+        pieces = pieces[:-1]
+    return [p[:-1] if p.endswith("\r") else p for p in pieces]
+
+
+def text(b):
+    return None if b is None else bytes(b).decode("utf-8", "replace")
+
+
+def record_line(p, k, o, v):
+    def s(x):
+        return "null" if x is None else str(x)
+
+    return f"partition:{s(p)}\t key:{s(k)}\t offset{s(o)}\t value{s(v)}"
+
+
+def length_prefixed(*fields):
+    out = b""
+    for f in fields:
+        b = (f or "").encode("utf-8")
+        out += len(b).to_bytes(4, "big") + b
+    return out
