@@ -46,13 +46,22 @@ def range_buckets(
     order_col: str,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     small_groups: bool = False,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_bucket``: a range number within the group, non-decreasing in ``order_col``."""
+    """Add ``_bucket``: a range number within the group, non-decreasing in ``order_col``.
+
+    Ranges are sized from ``sizing`` (default ``df``): any DataFrame holding at
+    least the groups and order values of ``df``, such as the raw scan ``df`` was
+    deduplicated from. Sizes only steer parallelism, so a cheap superset avoids
+    computing an expensive ``df`` twice.
+    """
     group_cols = list(group_cols)
+    source = df if sizing is None else sizing
+    sv = _orderable_number(source, order_col)
     v = _orderable_number(df, order_col)
-    stats = df.groupBy(*group_cols).agg(
-        F.min(v).alias("_lo"),
-        F.max(v).alias("_hi"),
+    stats = source.groupBy(*group_cols).agg(
+        F.min(sv).alias("_lo"),
+        F.max(sv).alias("_hi"),
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_range))).cast("long").alias("_nb"),
     )
     if small_groups:
@@ -73,6 +82,7 @@ def rank_within(
     out: str = "rank",
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     small_groups: bool = False,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group in ``order_cols`` order.
 
@@ -83,7 +93,7 @@ def rank_within(
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
-    tagged = range_buckets(df, group_cols, order_cols[0], rows_per_range, small_groups)
+    tagged = range_buckets(df, group_cols, order_cols[0], rows_per_range, small_groups, sizing)
     part = Window.partitionBy(*group_cols, "_bucket")
     local = tagged.withColumn("_local", F.row_number().over(part.orderBy(*order_cols)) - 1).withColumn(
         "_range_rows", F.count(F.lit(1)).over(part)
@@ -108,13 +118,14 @@ def previous_within(
     out: str = "previous",
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     small_groups: bool = False,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``struct(cols)`` of the previous row of the group in ``order_col`` order, null for the first.
 
     ``order_col`` must be unique within a group.
     """
     group_cols = list(group_cols)
-    tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups)
+    tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups, sizing)
     part = Window.partitionBy(*group_cols, "_bucket")
     w = part.orderBy(order_col)
     row = F.struct(*[F.col(c) for c in cols])
@@ -146,10 +157,11 @@ def running_max_before(
     out: str = "seen",
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     small_groups: bool = False,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value_col`` among earlier rows of the group (null for the first row)."""
     group_cols = list(group_cols)
-    tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups)
+    tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups, sizing)
     part = Window.partitionBy(*group_cols, "_bucket")
     w = part.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_local_max", F.max(value_col).over(w)).withColumn("_bmax", F.max(value_col).over(part))

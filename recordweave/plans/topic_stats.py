@@ -64,27 +64,31 @@ def replay_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A retry is a distinct record whose key and value bytes both equal those of the
     record at the next lower distinct offset of its partition (null equals null).
+    The raw rows are only counted; everything else comes from one deduplication.
     """
     df = _records(spark, base_dir).select("topic", "partition", "offset", "key", "value")
-    counts = df.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("offset").alias("distinct_offsets")
-    )
+    rows = df.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
     distinct = distinct_records(df)
-    with_prev = previous_within(distinct, ["topic", "partition"], "offset", ["key", "value"], out="prev")
-    retries = with_prev.groupBy("topic", "partition").agg(
+    # Groups are topic partitions, bounded by the cluster's partition count: their tables are broadcast.
+    with_prev = previous_within(
+        distinct, ["topic", "partition"], "offset", ["key", "value"], out="prev", small_groups=True,
+        sizing=df.select("topic", "partition", "offset"),
+    )
+    per_part = with_prev.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("distinct_offsets"),
         F.count_if(
             F.col("prev").isNotNull()
             & F.col("key").eqNullSafe(F.col("prev.key"))
             & F.col("value").eqNullSafe(F.col("prev.value"))
-        ).alias("retries")
+        ).alias("retries"),
     )
-    return counts.join(retries, on=["topic", "partition"], how="left").select(
+    return rows.join(per_part, on=["topic", "partition"]).select(
         "topic",
         "partition",
         "rows",
         "distinct_offsets",
         (F.col("rows") - F.col("distinct_offsets")).alias("replayed"),
-        F.coalesce("retries", F.lit(0)).cast("long").alias("retries"),
+        F.col("retries").cast("long").alias("retries"),
     )
 
 
@@ -118,8 +122,11 @@ def hot_keys_per_partition(spark: SparkSession, base_dir: str, k: int = 3) -> Da
 
 def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records created before the latest create time already seen at lower offsets of their partition."""
-    df = distinct_records(_records(spark, base_dir).select("topic", "partition", "offset", "timestamp"))
-    seen = running_max_before(df, ["topic", "partition"], "offset", "timestamp", out="seen")
+    raw = _records(spark, base_dir).select("topic", "partition", "offset", "timestamp")
+    df = distinct_records(raw)
+    seen = running_max_before(
+        df, ["topic", "partition"], "offset", "timestamp", out="seen", small_groups=True, sizing=raw.select("topic", "partition", "offset")
+    )
     return seen.where(F.col("seen").isNotNull() & (F.col("timestamp") < F.col("seen"))).select(
         "topic",
         "partition",
@@ -240,8 +247,9 @@ def offset_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     A gap is a pair of neighbouring distinct offsets more than one apart, such as
     left by compaction or by transaction markers.
     """
-    offsets = _records(spark, base_dir).select("topic", "partition", "offset").distinct()
-    with_prev = previous_within(offsets, ["topic", "partition"], "offset", ["offset"], out="prev")
+    raw = _records(spark, base_dir).select("topic", "partition", "offset")
+    offsets = raw.distinct()
+    with_prev = previous_within(offsets, ["topic", "partition"], "offset", ["offset"], out="prev", small_groups=True, sizing=raw)
     return with_prev.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("distinct_offsets"),
         F.min("offset").alias("first_offset"),
