@@ -44,19 +44,20 @@ FROM c GROUP BY user_id
 
 def payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct payment records with the account (key text) and amount in cents (0 when unreadable)."""
-    df = distinct_records(
+    amount = F.get_json_object(utf8_text("value"), "$.amount_cents").try_cast("long")
+    rows = (
         read_table(spark, base_dir, "topic_records")
         .where(F.col("topic") == "payments")
-        .select("topic", "partition", "offset", "timestamp", "key", "value")
-    )
-    amount = F.get_json_object(utf8_text("value"), "$.amount_cents").try_cast("long")
-    return df.select(
-        utf8_text("key").alias("account"),
-        "timestamp",
-        "partition",
-        "offset",
-        F.coalesce(amount, F.lit(0).cast("long")).alias("x"),
+        .select(
+            "topic",
+            "partition",
+            "offset",
+            "timestamp",
+            utf8_text("key").alias("account"),
+            F.coalesce(amount, F.lit(0).cast("long")).alias("x"),
+        )
     )
+    return distinct_records(rows).select("account", "timestamp", "partition", "offset", "x")
 
 
 def max_nonadjacent_sum(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,16 +102,17 @@ SELECT l_orderkey, max(s) AS best FROM reach GROUP BY l_orderkey
 
 def recent_distinct_items(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Per web-click user, the ``k`` most recently used distinct items, newest first."""
-    df = distinct_records(
+    rows = (
         read_table(spark, base_dir, "topic_records")
         .where(F.col("topic") == "web-clicks")
-        .select("topic", "partition", "offset", "timestamp", "key", "value")
+        .select(
+            "topic",
+            "partition",
+            "offset",
+            "timestamp",
+            utf8_text("key").alias("key"),
+            F.get_json_object(utf8_text("value"), "$.k").alias("item"),
+        )
     )
-    items = df.select(
-        utf8_text("key").alias("key"),
-        F.get_json_object(utf8_text("value"), "$.k").alias("item"),
-        "timestamp",
-        "partition",
-        "offset",
-    ).where(F.col("item").isNotNull())
+    items = distinct_records(rows).where(F.col("item").isNotNull()).select("key", "item", "timestamp", "partition", "offset")
     return folds.recent_distinct(items, ["key"], "item", ["timestamp", "partition", "offset"], k)

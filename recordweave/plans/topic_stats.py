@@ -19,12 +19,17 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic over distinct records: records, distinct and null keys, value bytes, time range."""
-    df = distinct_records(_records(spark, base_dir).select("topic", "partition", "offset", "key", "value", "timestamp"))
+    # Only the value's length travels through the deduplication shuffle, not its bytes.
+    df = distinct_records(
+        _records(spark, base_dir).select(
+            "topic", "partition", "offset", "key", F.octet_length("value").alias("value_len"), "timestamp"
+        )
+    )
     return df.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("key").alias("distinct_keys"),
         F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.coalesce(F.sum("value_len"), F.lit(0)).cast("long").alias("value_bytes"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
