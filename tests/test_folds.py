@@ -112,3 +112,18 @@ def test_recent_distinct_matches_lru(spark, seqs):
     for r in folds.recent_distinct(df, ["g"], "v", ["pos"], 5).orderBy("g", "rank").collect():
         got.setdefault(r.g, []).append(r.v)
     assert got == {g: brute.lru(s, 5) for g, s in enumerate(seqs)}
+
+
+def test_folds_do_not_depend_on_input_partitioning(spark):
+    rng = random.Random(11)
+    seqs = [[rng.randint(0, 30) for _ in range(rng.randint(1, 60))] for _ in range(12)]
+    base = _seq_df(spark, seqs)
+    results = []
+    for parts in (1, 5, 17):
+        df = base.repartition(parts)
+        best = _by_group(folds.max_nonadjacent_sum(df, ["g"], "v", ["pos"], fold_rows=4, fanout=3), "best")
+        fill = _by_group(folds.best_fill(df, ["g"], "v", 40), "best")
+        mode = _by_group(folds.most_frequent(df.withColumn("v", F.col("v").cast("string")), ["g"], "v", "pos"), "mode")
+        results.append((best, fill, mode))
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] == {g: brute.nonadjacent(s) for g, s in enumerate(seqs)}

@@ -128,3 +128,15 @@ def test_two_groups_consume_independently(spark, scratch):
     first = jobs.sink_records(jobs.record_stream(spark, src, SCHEMA), f"{scratch}/g1", f"{scratch}/s1")
     second = jobs.sink_records(jobs.record_stream(spark, src, SCHEMA, files_per_batch=2), f"{scratch}/g2", f"{scratch}/s2")
     assert first.count() == 40 and first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_replayed_batch_rewrites_the_same_lines(spark, scratch):
+    # A batch replayed after a failure between its write and its commit.
+    handler = sc.print_lines_handler(scratch)
+    batch = _records(spark, 0, 12)
+    handler(batch, 0)
+    handler(batch, 0)
+    handler(_records(spark, 12, 5), 1)
+    rows = spark.read.parquet(f"{scratch}/rows")
+    assert rows.count() == 17 and rows.select("offset").distinct().count() == 17
+    assert spark.read.text(f"{scratch}/text").count() == 17
