@@ -293,3 +293,31 @@ def test_create_table_is_idempotent_and_external(spark, sf, scratch):
     assert all(r.comment for r in first)
     spark.sql("DROP TABLE ledger_test")
     assert os.path.isdir(loc) and spark.read.parquet(loc).count() > 0
+
+
+def test_device_readings(spark, sf):
+    import re
+
+    from recordweave.plans import payloads
+
+    tr = _pd(sf, "topic_records")
+    tr = tr[tr.topic == "iot-telemetry"].drop_duplicates(["topic", "partition", "offset"])
+    pattern = re.compile(payloads.TELEMETRY)
+    groups = {}
+    for k, ts, v in zip(tr.key, tr.timestamp, tr.value):
+        hour = pd.Timestamp(ts).tz_convert("UTC").floor("h").tz_localize(None).to_pydatetime()
+        m = pattern.match(brute.text(v) or "")
+        g = groups.setdefault((brute.text(k), hour), [0, 0, [], []])
+        g[0] += 1
+        if m:
+            g[2].append(float(m.group(1)))
+            g[3].append(float(m.group(2)))
+        else:
+            g[1] += 1
+    got = {(r.device, r.hour): r for r in payloads.device_readings(spark, sf).collect()}
+    assert set(got) == set(groups)
+    for key, (n, bad, temps, hums) in groups.items():
+        r = got[key]
+        assert (r.readings, r.unreadable) == (n, bad)
+        assert (r.avg_temp is None) == (not temps) and (not temps or abs(r.avg_temp - sum(temps) / len(temps)) < 1e-9)
+        assert (r.avg_hum is None) == (not hums) and (not hums or abs(r.avg_hum - sum(hums) / len(hums)) < 1e-9)
