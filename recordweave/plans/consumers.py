@@ -98,16 +98,19 @@ def latest_per_key(records: DataFrame) -> DataFrame:
     )
 
 
-def compacted_topic_view(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+def compacted_topic_view(
+    spark: SparkSession, base_dir: str, table_dir: str | None = None, current_dir: str | None = None
+) -> DataFrame:
     """Latest value of every key per topic merged into a compacted table; tombstoned keys removed.
 
-    The compacted table (empty at first) is merged with the latest record per key
-    of the landed records: a newer record replaces the stored one, and a key whose
-    newest record has a null value is deleted.
+    The compacted table's present version (``current_dir``, none: empty) is merged
+    with the latest record per key of the landed records: a newer record replaces
+    the stored one, and a key whose newest record has a null value is deleted. The
+    next version is written to ``table_dir``.
     """
     target = table_dir or job_dir(spark, "compacted_topic_view")
     latest = latest_per_key(_records(spark, base_dir))
-    current = spark.createDataFrame([], latest.schema)
+    current = spark.read.schema(latest.schema).parquet(current_dir) if current_dir else spark.createDataFrame([], latest.schema)
     merged = merge_latest(
         current, latest, keys=["topic", "key"], order=["timestamp", "partition", "offset"], delete_when=F.col("value").isNull()
     )

@@ -111,3 +111,23 @@ def test_ledger_text_round_trip(spark, sf, scratch):
     # The ## format writes null and empty text alike and reads both back as null.
     blanked = rows.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) for c in ledger.LEDGER_COLUMNS])
     assert _same(got.where(F.col("format") == "multidelim").drop("format"), blanked)
+
+
+def test_merges_are_idempotent(spark, sf, scratch):
+    first = ledger.ledger_upsert(spark, sf, table_dir=f"{scratch}/l1")
+    again = ledger.ledger_upsert(spark, sf, table_dir=f"{scratch}/l2", current_dir=f"{scratch}/l1")
+    assert _same(first, again)
+    view = consumers.compacted_topic_view(spark, sf, table_dir=f"{scratch}/c1")
+    view_again = consumers.compacted_topic_view(spark, sf, table_dir=f"{scratch}/c2", current_dir=f"{scratch}/c1")
+    assert _same(view, view_again)
+
+
+def test_ledger_merge_replaces_only_newer_ids(spark, sf, scratch):
+    files = _table(spark, sf, "text_drops")
+    cutoff = F.to_timestamp(F.lit("2026-09-16 00:00:00"))
+    files.where(F.col("landed_at") < cutoff).write.parquet(f"{scratch}/early/text_drops.parquet")
+    files.write.parquet(f"{scratch}/all/text_drops.parquet")
+    ledger.ledger_upsert(spark, f"{scratch}/early", table_dir=f"{scratch}/v1")
+    merged = ledger.ledger_upsert(spark, f"{scratch}/all", table_dir=f"{scratch}/v2", current_dir=f"{scratch}/v1")
+    direct = ledger.ledger_upsert(spark, f"{scratch}/all", table_dir=f"{scratch}/v3")
+    assert _same(merged, direct)
