@@ -140,3 +140,33 @@ def test_replayed_batch_rewrites_the_same_lines(spark, scratch):
     rows = spark.read.parquet(f"{scratch}/rows")
     assert rows.count() == 17 and rows.select("offset").distinct().count() == 17
     assert spark.read.text(f"{scratch}/text").count() == 17
+
+
+def test_assigned_partitions_commit_next_positions(spark, scratch):
+    from recordweave.streaming import jobs
+
+    src = f"{scratch}/src"
+    _records(spark, 0, 30).repartition(3).write.parquet(src)
+    lines = jobs.consume_assigned(jobs.record_stream(spark, src, SCHEMA), [0, 1], f"{scratch}/g", f"{scratch}/out")
+    assert lines.count() == 30
+    got = {r.partition: r.position for r in sc.committed_positions(spark, f"{scratch}/out").collect()}
+    assert got == {0: 29, 1: 30}
+
+
+def test_continuous_consumer_commits_while_running(spark, scratch):
+    import time
+
+    from recordweave.streaming.runner import run_every
+
+    src = f"{scratch}/src"
+    _records(spark, 0, 10).write.parquet(src)
+    query = run_every(spark.readStream.schema(SCHEMA).parquet(src), f"{scratch}/g", sc.print_lines_handler(f"{scratch}/out"), "1 second")
+    try:
+        query.processAllAvailable()
+        _records(spark, 10, 5).write.mode("append").parquet(src)
+        time.sleep(0.5)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{scratch}/out/rows").count() == 15
+    assert os.path.isdir(f"{scratch}/g/commits")
