@@ -115,3 +115,11 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .csv(path)
     )
+
+
+def verify_same_rows(written: DataFrame, expected: DataFrame, what: str) -> None:
+    """Raise unless ``written`` and ``expected`` hold the same rows as multisets."""
+    extra = written.exceptAll(expected).limit(1).count()
+    lost = expected.exceptAll(written).limit(1).count()
+    if extra or lost:
+        raise RuntimeError(f"{what}: rows read back differ from the rows written")
