@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from recordweave.plans.ledger import DELIMITED_FEED
 from recordweave.plans.logs import decode_log_values
+from recordweave.sources.landed_files import file_path
 from recordweave.streaming import consumers as sc
 from recordweave.streaming.runner import run_available
 
@@ -88,7 +89,7 @@ def ledger_file_stream(spark: SparkSession, files_glob: str, files_per_batch: in
         .option("maxFilesPerTrigger", files_per_batch)
         .load(files_glob)
         .select(
-            F.regexp_extract(F.col("_metadata.file_path"), r"(landing/.*)$", 1).alias("path"),
+            F.regexp_extract(file_path(), r"(landing/.*)$", 1).alias("path"),
             F.col("value").alias("body"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
         )

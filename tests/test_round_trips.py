@@ -131,3 +131,15 @@ def test_ledger_merge_replaces_only_newer_ids(spark, sf, scratch):
     merged = ledger.ledger_upsert(spark, f"{scratch}/all", table_dir=f"{scratch}/v2", current_dir=f"{scratch}/v1")
     direct = ledger.ledger_upsert(spark, f"{scratch}/all", table_dir=f"{scratch}/v3")
     assert _same(merged, direct)
+
+
+def test_landed_file_paths_are_decoded(spark, scratch):
+    from recordweave.sources.landed_files import read_landed_files
+
+    root = f"{scratch}/landing root"
+    os.makedirs(f"{root}/a b", exist_ok=True)
+    for name in ("x+y.txt", "50%.txt", "é.txt"):
+        with open(f"{root}/a b/{name}", "w", encoding="utf-8") as fh:
+            fh.write(name)
+    got = {r.path: r.body for r in read_landed_files(spark, root).collect()}
+    assert got == {f"a b/{n}": n for n in ("x+y.txt", "50%.txt", "é.txt")}
