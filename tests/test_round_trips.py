@@ -143,3 +143,11 @@ def test_landed_file_paths_are_decoded(spark, scratch):
             fh.write(name)
     got = {r.path: r.body for r in read_landed_files(spark, root).collect()}
     assert got == {f"a b/{n}": n for n in ("x+y.txt", "50%.txt", "é.txt")}
+
+
+def test_day_filter_prunes_partition_folders(spark, sf, scratch):
+    ledger.write_partitioned(spark, sf, out_dir=f"{scratch}/days")
+    one_day = spark.read.parquet(f"{scratch}/days").where(F.col("dt") == "2026-09-02")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "2026-09-02" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert one_day.count() == ledger.read_delimited_files(_table(spark, sf, "text_drops")).where(F.col("dt") == "2026-09-02").count()
