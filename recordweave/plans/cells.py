@@ -58,28 +58,31 @@ def merge_cells_into_profiles(spark: SparkSession, base_dir: str, table_dir: str
         known = known | ((F.col("family") == fam) & F.col("qualifier").isin(quals))
     puts = read_table(spark, base_dir, "cell_puts").where(known & F.col("value").isNotNull())
     base = cellops.to_cells(profiles, fields).withColumn("_profile", F.lit(1))
-    entries = base.unionByName(puts.select("row_key", "family", "qualifier", "version", "value").withColumn("_profile", F.lit(0)))
+    # One marker per profile row carries its version, so rows whose fields are all
+    # null still appear and the row version counts, without joining back.
+    marker = profiles.select(
+        "row_key",
+        F.lit(None).cast("string").alias("family"),
+        F.lit(None).cast("string").alias("qualifier"),
+        "version",
+        F.lit(None).cast("string").alias("value"),
+        F.lit(1).alias("_profile"),
+    )
+    cells_in = puts.select("row_key", "family", "qualifier", "version", "value").withColumn("_profile", F.lit(0))
+    entries = base.unionByName(cells_in).unionByName(marker)
     winners = cellops.newest_cells(entries, extra_order=[F.col("_profile")])
 
     def field(fam: str, q: str):
         v = F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == q), F.col("value")))
-        return (v.try_cast("int") if profiles.schema[fam].dataType[q].dataType.simpleString() == "int" else v).alias(q)
-
-    per_row = winners.groupBy("row_key").agg(
-        *[F.struct(*[field(fam, q) for q in quals]).alias(fam) for fam, quals in fields.items()],
-        F.max("version").alias("_cell_version"),
-    )
-    merged = per_row.join(profiles.select("row_key", F.col("version").alias("_row_version")), on="row_key", how="full_outer")
+        return v.try_cast("int") if profiles.schema[fam].dataType[q].dataType.simpleString() == "int" else v
 
     def family(fam: str):
-        s = F.col(fam)
+        values = [field(fam, q) for q in fields[fam]]
         any_set = F.lit(False)
-        for q in fields[fam]:
-            any_set = any_set | s[q].isNotNull()
-        return F.when(s.isNotNull() & any_set, s).alias(fam)
+        for v in values:
+            any_set = any_set | v.isNotNull()
+        return F.when(any_set, F.struct(*[v.alias(q) for v, q in zip(values, fields[fam])])).alias(fam)
 
-    result = merged.select(
-        "row_key", *[family(f) for f in FAMILIES], F.greatest("_cell_version", "_row_version").alias("version")
-    )
+    result = winners.groupBy("row_key").agg(*[family(f) for f in FAMILIES], F.max("version").alias("version"))
     result.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
