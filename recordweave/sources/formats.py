@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -123,3 +123,14 @@ def verify_same_rows(written: DataFrame, expected: DataFrame, what: str) -> None
     lost = expected.exceptAll(written).limit(1).count()
     if extra or lost:
         raise RuntimeError(f"{what}: rows read back differ from the rows written")
+
+
+def write_flagged(df: DataFrame, quarantined: Column, out_dir: str) -> DataFrame:
+    """Write every row once, under ``out_dir/quarantined=false`` or ``out_dir/quarantined=true``.
+
+    One pass over the input feeds both the kept rows and the quarantine table
+    (the ``quarantined=true`` folder). Returns all rows read back with the flag.
+    """
+    flagged = df.withColumn("quarantined", F.coalesce(quarantined, F.lit(False)))
+    flagged.write.mode("errorifexists").partitionBy("quarantined").parquet(out_dir)
+    return df.sparkSession.read.schema(flagged.schema).parquet(out_dir)

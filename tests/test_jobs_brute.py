@@ -107,9 +107,9 @@ def test_decode_logs_brute(spark, sf, scratch):
     df = pd.read_parquet(os.path.join(sf, "topic_records.parquet"))
     df = df[df.topic == "svc-logs"]
     expected = sorted(repr((int(p), int(o), *_py_decode(v))) for p, o, v in zip(df.partition, df.offset, df.value))
-    got = logs.decode_logs(spark, sf, quarantine_dir=f"{scratch}/q").collect()
+    got = logs.decode_logs(spark, sf, out_dir=f"{scratch}/d").collect()
     assert sorted(repr(tuple(r)) for r in got) == expected
-    assert spark.read.parquet(f"{scratch}/q").count() == sum(1 for e in expected if "None)" not in e)
+    assert spark.read.parquet(f"{scratch}/d/quarantined=true").count() == sum(1 for e in expected if "None)" not in e)
 
 
 def test_hash_and_suffix_routing_brute(spark, sf):
@@ -158,7 +158,7 @@ def test_read_multidelim_brute(spark, sf, scratch):
             parsed = _py_ledger(fields)
             if parsed:
                 expected.append((path, i, *parsed))
-    got = ledger.read_multidelim(spark, sf, quarantine_dir=f"{scratch}/q").collect()
+    got = ledger.read_multidelim(spark, sf, split_dir=f"{scratch}/q").collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
 
 
