@@ -1,8 +1,8 @@
 """Upserts for tables stored as plain files: the newest row per key wins, tombstones delete.
 
-Without a transactional table format, a merge is a copy-on-write: the current
-table and the batch are combined in one shuffle on the key and the result is
-written as the next version of the table.
+Without a transactional table format a merge writes the next version of the
+table. Versions are stored bucketed on the merge key, so the next merge reads
+the present version bucket by bucket and shuffles only the batch.
 """
 
 from __future__ import annotations
@@ -13,23 +13,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_latest(
-    current: DataFrame,
+def latest_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order`` per key of a batch (map-side combined, so hot keys are cheap)."""
+    others = [c for c in batch.columns if c not in keys]
+    winner = F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in order]))
+    return batch.groupBy(*keys).agg(winner.alias("_w")).select(*keys, "_w.*").select(*batch.columns)
+
+
+def merged_rows(
+    current: DataFrame | None,
     batch: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    buckets: int,
     delete_when: Column | None = None,
 ) -> DataFrame:
-    """Rows of ``current`` and ``batch`` reduced to the greatest ``order`` per key.
-
-    On equal ``order`` the batch row wins. Keys whose winning row satisfies
-    ``delete_when`` are removed. Merging the same batch again changes nothing.
-    """
-    cols = [c for c in current.columns]
-    both = current.select(*cols, F.lit(0).alias("_src")).unionByName(batch.select(*cols, F.lit(1).alias("_src")))
-    others = [c for c in cols if c not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in order], F.col("_src")))
-    merged = both.groupBy(*keys).agg(winner.alias("_w")).select(*keys, "_w.*")
+    """The rows of the next version: ``current`` merged with the latest batch row per key (see :func:`merge_into_bucketed`)."""
+    keys = list(keys)
+    if any(c in keys for c in order):
+        raise ValueError("order columns must not be merge keys")
+    cols = batch.columns
+    latest = latest_per_key(batch, keys, order)
+    if current is None:
+        # Hash-partitioned like the buckets, so each task writes a single bucket file.
+        merged = latest.repartition(buckets, *keys)
+    else:
+        others = [c for c in cols if c not in keys]
+        stored = current.select(*cols, F.lit(True).alias("_in_current"))
+        incoming = latest.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in others], F.lit(True).alias("_in_batch"))
+        joined = stored.join(incoming, on=keys, how="full_outer")
+        stored_order = F.struct(*[F.col(c) for c in order])
+        incoming_order = F.struct(*[F.col(f"_b_{c}") for c in order])
+        take_batch = F.col("_in_batch").isNotNull() & (
+            F.col("_in_current").isNull() | (incoming_order >= stored_order)
+        )
+        merged = joined.select(
+            *keys, *[F.when(take_batch, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in others]
+        ).select(*cols)
     if delete_when is not None:
         merged = merged.where(~F.coalesce(delete_when, F.lit(False)))
-    return merged.select(*cols)
+    return merged
+
+
+def merge_into_bucketed(
+    current: DataFrame | None,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    table: str,
+    path: str,
+    buckets: int,
+    delete_when: Column | None = None,
+) -> DataFrame:
+    """Merge a batch into a table stored in ``buckets`` buckets on ``keys`` and store the next version.
+
+    The batch is first reduced to its latest row per key. With a present version
+    (``current``, a table bucketed the same way) the two meet in a full outer join
+    on the keys that reads the present version bucket by bucket: only the batch is
+    shuffled. The batch row wins when its ``order`` is at least the stored one.
+    Keys whose winning row satisfies ``delete_when`` are removed. The next version
+    is saved as catalog table ``table`` at ``path``, bucketed and sorted on the keys.
+    """
+    merged = merged_rows(current, batch, keys, order, buckets, delete_when)
+    merged.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).mode("errorifexists").saveAsTable(table)
+    return merged.sparkSession.table(table)

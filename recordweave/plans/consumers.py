@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from recordweave.functions.text import utf8_text
 from recordweave.operators import consumers
-from recordweave.operators.merge import merge_latest
-from recordweave.session import job_dir, read_table
+from recordweave.operators.merge import merge_into_bucketed
+from recordweave.session import job_dir, read_table, table_name
 from recordweave.sources.topics import distinct_records
 
 
@@ -87,35 +87,35 @@ WHERE pos.position IS NULL OR r."offset" >= pos.position
 """
 
 
-def latest_per_key(records: DataFrame) -> DataFrame:
-    """Per (topic, key bytes) of keyed records: the latest record by (timestamp, partition, offset)."""
-    order = F.struct("timestamp", "partition", "offset")
-    return (
-        records.where(F.col("key").isNotNull())
-        .groupBy("topic", "key")
-        .agg(F.max_by(F.struct("value", "partition", "offset", "timestamp"), order).alias("r"))
-        .select("topic", "key", "r.value", "r.partition", "r.offset", "r.timestamp")
-    )
+def keyed_records(records: DataFrame) -> DataFrame:
+    """Records with a key, in the columns a compacted topic keeps."""
+    return records.where(F.col("key").isNotNull()).select("topic", "key", "value", "partition", "offset", "timestamp")
 
 
 def compacted_topic_view(
-    spark: SparkSession, base_dir: str, table_dir: str | None = None, current_dir: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    table_dir: str | None = None,
+    current_table: str | None = None,
+    table: str | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Latest value of every key per topic merged into a compacted table; tombstoned keys removed.
 
-    The compacted table's present version (``current_dir``, none: empty) is merged
-    with the latest record per key of the landed records: a newer record replaces
-    the stored one, and a key whose newest record has a null value is deleted. The
-    next version is written to ``table_dir``.
+    The latest record per (topic, key) wins by (timestamp, partition, offset). A
+    newer record replaces the stored one and a key whose newest record has a null
+    value is deleted. The table is stored in ``buckets`` buckets on (topic, key);
+    with ``current_table`` (its present version) the merge reads that version
+    bucket by bucket and shuffles only the new records. The next version is saved
+    as ``table`` at ``table_dir``.
     """
     target = table_dir or job_dir(spark, "compacted_topic_view")
-    latest = latest_per_key(_records(spark, base_dir))
-    current = spark.read.schema(latest.schema).parquet(current_dir) if current_dir else spark.createDataFrame([], latest.schema)
-    merged = merge_latest(
-        current, latest, keys=["topic", "key"], order=["timestamp", "partition", "offset"], delete_when=F.col("value").isNull()
+    current = spark.table(current_table) if current_table else None
+    merged = merge_into_bucketed(
+        current, keyed_records(_records(spark, base_dir)), keys=["topic", "key"], order=["timestamp", "partition", "offset"],
+        table=table or table_name("compacted"), path=target, buckets=buckets, delete_when=F.col("value").isNull(),
     )
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select("topic", "key", utf8_text("value").alias("value"), "partition", "offset")
+    return merged.select("topic", "key", utf8_text("value").alias("value"), "partition", "offset")
 
 
 def commit_resets(spark: SparkSession, base_dir: str) -> DataFrame:

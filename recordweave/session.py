@@ -26,6 +26,11 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/recordweave/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def table_name(job: str) -> str:
+    """A fresh catalog table name for one run of ``job``."""
+    return f"{job}_{uuid.uuid4().hex[:12]}"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

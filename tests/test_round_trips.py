@@ -114,22 +114,36 @@ def test_ledger_text_round_trip(spark, sf, scratch):
 
 
 def test_merges_are_idempotent(spark, sf, scratch):
-    first = ledger.ledger_upsert(spark, sf, table_dir=f"{scratch}/l1")
-    again = ledger.ledger_upsert(spark, sf, table_dir=f"{scratch}/l2", current_dir=f"{scratch}/l1")
+    tag = os.path.basename(sf).replace(".", "_")
+    first = ledger.ledger_upsert(spark, sf, table_dir=f"{scratch}/l1", table=f"ledger_a_{tag}")
+    again = ledger.ledger_upsert(spark, sf, table_dir=f"{scratch}/l2", table=f"ledger_b_{tag}", current_table=f"ledger_a_{tag}")
     assert _same(first, again)
-    view = consumers.compacted_topic_view(spark, sf, table_dir=f"{scratch}/c1")
-    view_again = consumers.compacted_topic_view(spark, sf, table_dir=f"{scratch}/c2", current_dir=f"{scratch}/c1")
+    view = consumers.compacted_topic_view(spark, sf, table_dir=f"{scratch}/c1", table=f"compact_a_{tag}")
+    view_again = consumers.compacted_topic_view(
+        spark, sf, table_dir=f"{scratch}/c2", table=f"compact_b_{tag}", current_table=f"compact_a_{tag}"
+    )
     assert _same(view, view_again)
 
 
-def test_ledger_merge_replaces_only_newer_ids(spark, sf, scratch):
-    files = _table(spark, sf, "text_drops")
+def test_merges_apply_later_batches(spark, sf, scratch):
+    tag = os.path.basename(sf).replace(".", "_")
     cutoff = F.to_timestamp(F.lit("2026-09-16 00:00:00"))
+    files = _table(spark, sf, "text_drops")
     files.where(F.col("landed_at") < cutoff).write.parquet(f"{scratch}/early/text_drops.parquet")
     files.write.parquet(f"{scratch}/all/text_drops.parquet")
-    ledger.ledger_upsert(spark, f"{scratch}/early", table_dir=f"{scratch}/v1")
-    merged = ledger.ledger_upsert(spark, f"{scratch}/all", table_dir=f"{scratch}/v2", current_dir=f"{scratch}/v1")
-    direct = ledger.ledger_upsert(spark, f"{scratch}/all", table_dir=f"{scratch}/v3")
+    ledger.ledger_upsert(spark, f"{scratch}/early", table_dir=f"{scratch}/v1", table=f"ledger_e_{tag}")
+    merged = ledger.ledger_upsert(spark, f"{scratch}/all", table_dir=f"{scratch}/v2", table=f"ledger_f_{tag}", current_table=f"ledger_e_{tag}")
+    direct = ledger.ledger_upsert(spark, f"{scratch}/all", table_dir=f"{scratch}/v3", table=f"ledger_g_{tag}")
+    assert _same(merged, direct)
+
+    records = _table(spark, sf, "topic_records")
+    records.where(F.col("timestamp") < cutoff).write.parquet(f"{scratch}/early/topic_records.parquet")
+    records.write.parquet(f"{scratch}/all/topic_records.parquet")
+    consumers.compacted_topic_view(spark, f"{scratch}/early", table_dir=f"{scratch}/k1", table=f"compact_e_{tag}")
+    merged = consumers.compacted_topic_view(
+        spark, f"{scratch}/all", table_dir=f"{scratch}/k2", table=f"compact_f_{tag}", current_table=f"compact_e_{tag}"
+    )
+    direct = consumers.compacted_topic_view(spark, f"{scratch}/all", table_dir=f"{scratch}/k3", table=f"compact_g_{tag}")
     assert _same(merged, direct)
 
 
@@ -151,3 +165,16 @@ def test_day_filter_prunes_partition_folders(spark, sf, scratch):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan and "2026-09-02" in plan.split("PartitionFilters:")[1].split("]")[0]
     assert one_day.count() == ledger.read_delimited_files(_table(spark, sf, "text_drops")).where(F.col("dt") == "2026-09-02").count()
+
+
+def test_bucketed_merge_shuffles_only_the_batch(spark, scratch):
+    from recordweave.operators.merge import merge_into_bucketed, merged_rows
+
+    first = spark.createDataFrame([(i, f"v{i}", i) for i in range(500)], "id long, v string, ts long")
+    merge_into_bucketed(None, first, ["id"], ["ts"], "merge_plan_v1", f"{scratch}/v1", 8)
+    batch = spark.createDataFrame([(i % 300, f"w{i}", 1000 + i) for i in range(250, 900)] + [(7, None, 5000)], "id long, v string, ts long")
+    rows = merged_rows(spark.table("merge_plan_v1"), batch, ["id"], ["ts"], 8, delete_when=F.col("v").isNull())
+    got = {r.id: r.v for r in rows.collect()}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 2
+    assert 7 not in got and got[10] == "w610" and got[400] == "v400" and got[299] == "w899" and len(got) == 499
