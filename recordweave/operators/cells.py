@@ -55,3 +55,64 @@ def from_cells(cells: DataFrame, families: Sequence[str]) -> DataFrame:
     return grouped.select(
         "row_key", *[F.when(F.size(fam) > 0, F.map_from_entries(fam)).alias(fam) for fam in families]
     )
+
+
+def newest_field_writes(cells: DataFrame, families: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per row key, the newest cell write of every schema field as ``struct(version, value)`` (null if none).
+
+    Cells of other families or qualifiers and null values are ignored; ties in
+    version go to the greater value. Only the cell batch is shuffled.
+    """
+    known = F.lit(False)
+    for fam, quals in families.items():
+        known = known | ((F.col("family") == fam) & F.col("qualifier").isin(list(quals)))
+    newest = newest_cells(cells.where(known & F.col("value").isNotNull()))
+    aggs = [
+        F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == q), F.struct("version", "value"))).alias(f"{fam}__{q}")
+        for fam, quals in families.items()
+        for q in quals
+    ]
+    return newest.groupBy("row_key").agg(*aggs)
+
+
+def merge_cells(
+    profiles: DataFrame, writes: DataFrame, families: Mapping[str, Sequence[str]], schema: StructType
+) -> DataFrame:
+    """Wide rows updated field by field with the newest cell writes.
+
+    A cell write replaces a field when the field is null or the write's version is
+    greater than the field's version: the version it was last written at
+    (``_field_versions`` when the rows come from an earlier merge), else the row
+    version; the stored value wins a tie. A family struct is null when none of its
+    fields is set; ``version`` is the greatest version applied. The per-field
+    versions are kept in ``_field_versions`` for the next merge. ``profiles`` may be
+    a table bucketed on ``row_key``: the join then reads it bucket by bucket and
+    shuffles only ``writes``.
+    """
+    has_versions = "_field_versions" in profiles.columns
+    stored_cols = ["row_key", *families.keys(), F.col("version").alias("_row_version")]
+    if has_versions:
+        stored_cols.append("_field_versions")
+    joined = profiles.select(*stored_cols).join(writes, on="row_key", how="full_outer")
+    taken = []
+    fams = []
+    versions = []
+    for fam, quals in families.items():
+        fields = []
+        for q in quals:
+            name = f"{fam}__{q}"
+            cell = F.col(name)
+            current = F.col(fam)[q]
+            written_at = F.coalesce(F.col("_field_versions")[name], F.col("_row_version")) if has_versions else F.col("_row_version")
+            take = cell.isNotNull() & (current.isNull() | written_at.isNull() | (cell["version"] > written_at))
+            typed = cell["value"].try_cast(schema[fam].dataType[q].dataType)
+            value = F.when(take, typed).otherwise(current)
+            fields.append((q, value))
+            taken.append(F.when(take, cell["version"]))
+            versions.append(F.when(take, cell["version"]).when(current.isNotNull(), written_at).alias(name))
+        any_set = F.lit(False)
+        for _, v in fields:
+            any_set = any_set | v.isNotNull()
+        fams.append(F.when(any_set, F.struct(*[v.alias(q) for q, v in fields])).alias(fam))
+    version = F.greatest(F.col("_row_version"), *taken)
+    return joined.select("row_key", *fams, version.alias("version"), F.struct(*versions).alias("_field_versions"))

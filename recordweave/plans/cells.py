@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.operators import cells as cellops
-from recordweave.session import job_dir, read_table
+from recordweave.session import job_dir, read_table, table_name
 
 FAMILIES = ["base_info", "extra_info"]
 
@@ -42,47 +42,28 @@ def from_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return cellops.from_cells(read_table(spark, base_dir, "cell_puts"), FAMILIES)
 
 
-def merge_cells_into_profiles(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+def merge_cells_into_profiles(
+    spark: SparkSession,
+    base_dir: str,
+    table_dir: str | None = None,
+    current_table: str | None = None,
+    table: str | None = None,
+    buckets: int = 64,
+) -> DataFrame:
     """Newer cell writes upserted into the profile table, giving the current profile per row key.
 
     Each field takes the newest write among the profile (at its row version) and
     the cells; the profile wins a tie, then the greatest cell value. Only the
     families and qualifiers of the profile schema are kept. The merged table is
-    written as the next version of the profile table.
+    stored in ``buckets`` buckets on row_key; with ``current_table`` (a version
+    written by this job) the next merge reads it bucket by bucket and shuffles only
+    the cell writes.
     """
     target = table_dir or job_dir(spark, "merge_cells_into_profiles")
-    profiles = _profiles(spark, base_dir)
+    profiles = spark.table(current_table) if current_table else _profiles(spark, base_dir)
     fields = cellops.family_fields(profiles.schema, FAMILIES)
-    known = F.lit(False)
-    for fam, quals in fields.items():
-        known = known | ((F.col("family") == fam) & F.col("qualifier").isin(quals))
-    puts = read_table(spark, base_dir, "cell_puts").where(known & F.col("value").isNotNull())
-    base = cellops.to_cells(profiles, fields).withColumn("_profile", F.lit(1))
-    # One marker per profile row carries its version, so rows whose fields are all
-    # null still appear and the row version counts, without joining back.
-    marker = profiles.select(
-        "row_key",
-        F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("qualifier"),
-        "version",
-        F.lit(None).cast("string").alias("value"),
-        F.lit(1).alias("_profile"),
-    )
-    cells_in = puts.select("row_key", "family", "qualifier", "version", "value").withColumn("_profile", F.lit(0))
-    entries = base.unionByName(cells_in).unionByName(marker)
-    winners = cellops.newest_cells(entries, extra_order=[F.col("_profile")])
-
-    def field(fam: str, q: str):
-        v = F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == q), F.col("value")))
-        return v.try_cast("int") if profiles.schema[fam].dataType[q].dataType.simpleString() == "int" else v
-
-    def family(fam: str):
-        values = [field(fam, q) for q in fields[fam]]
-        any_set = F.lit(False)
-        for v in values:
-            any_set = any_set | v.isNotNull()
-        return F.when(any_set, F.struct(*[v.alias(q) for v, q in zip(values, fields[fam])])).alias(fam)
-
-    result = winners.groupBy("row_key").agg(*[family(f) for f in FAMILIES], F.max("version").alias("version"))
-    result.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    writes = cellops.newest_field_writes(read_table(spark, base_dir, "cell_puts"), fields)
+    merged = cellops.merge_cells(profiles, writes, fields, profiles.schema)
+    name = table or table_name("profiles")
+    merged.write.bucketBy(buckets, "row_key").sortBy("row_key").option("path", target).mode("errorifexists").saveAsTable(name)
+    return spark.table(name).select("row_key", *FAMILIES, "version")

@@ -178,3 +178,27 @@ def test_bucketed_merge_shuffles_only_the_batch(spark, scratch):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 2
     assert 7 not in got and got[10] == "w610" and got[400] == "v400" and got[299] == "w899" and len(got) == 499
+
+
+def test_cell_merges_track_field_versions(spark, scratch):
+    from recordweave.operators import cells as cellops
+
+    # Made-up profile and cell writes: the second batch updates a field last written at version 5
+    # with version 7, although another field already moved the row to version 9.
+    profiles = spark.createDataFrame(
+        [("r1", ("Ann", 30), 5)], "row_key string, base_info struct<name:string, age:int>, version long"
+    )
+    fields = {"base_info": ["name", "age"]}
+    first = spark.createDataFrame([("r1", "base_info", "age", 9, "31")], "row_key string, family string, qualifier string, version long, value string")
+    v1 = cellops.merge_cells(profiles, cellops.newest_field_writes(first, fields), fields, profiles.schema)
+    v1.write.bucketBy(4, "row_key").sortBy("row_key").option("path", f"{scratch}/p1").saveAsTable("cells_merge_v1")
+    stored = spark.table("cells_merge_v1")
+    second = spark.createDataFrame(
+        [("r1", "base_info", "name", 7, "Anna"), ("r1", "base_info", "age", 8, "99"), ("r2", "base_info", "name", 1, "Bo")],
+        "row_key string, family string, qualifier string, version long, value string",
+    )
+    v2 = {r.row_key: r for r in cellops.merge_cells(stored, cellops.newest_field_writes(second, fields), fields, stored.schema).collect()}
+    assert tuple(v2["r1"].base_info) == ("Anna", 31) and v2["r1"].version == 9
+    assert tuple(v2["r2"].base_info) == ("Bo", None) and v2["r2"].version == 1
+    again = {r.row_key: r for r in cellops.merge_cells(stored, cellops.newest_field_writes(first, fields), fields, stored.schema).collect()}
+    assert tuple(again["r1"].base_info) == ("Ann", 31)
