@@ -272,3 +272,35 @@ SELECT topic, partition, count(*) AS distinct_offsets, min("offset") AS first_of
        count(*) FILTER (WHERE "offset" - p > 1) AS gaps
 FROM l GROUP BY topic, partition
 """
+
+
+def header_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic over distinct records: header use and header names that repeat exactly or only differ in case.
+
+    ``repeated_names`` counts records in which some header name occurs twice;
+    ``case_conflicts`` counts records holding two names equal except for letter case.
+    """
+    df = distinct_records(_records(spark, base_dir).select("topic", "partition", "offset", "headers"))
+    names = F.transform(F.coalesce("headers", F.array().cast("array<struct<key:string,value:binary>>")), lambda h: h["key"])
+    distinct = F.size(F.array_distinct(names))
+    folded = F.size(F.array_distinct(F.transform(names, lambda n: F.lower(n))))
+    return df.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.size(names) > 0).alias("with_headers"),
+        F.coalesce(F.sum(F.size(names)), F.lit(0)).cast("long").alias("headers"),
+        F.count_if(F.size(names) > distinct).alias("repeated_names"),
+        F.count_if(distinct > folded).alias("case_conflicts"),
+    )
+
+
+HEADER_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic,
+                  list_transform(coalesce(headers, []), lambda h: h.key) AS names FROM topic_records),
+n AS (SELECT topic, names, len(list_distinct(names)) AS dn,
+             len(list_distinct(list_transform(names, lambda x: lower(x)))) AS fn FROM d)
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE len(names) > 0) AS with_headers,
+       coalesce(sum(len(names)), 0) AS headers,
+       count(*) FILTER (WHERE len(names) > dn) AS repeated_names,
+       count(*) FILTER (WHERE dn > fn) AS case_conflicts
+FROM n GROUP BY topic
+"""
