@@ -304,3 +304,28 @@ SELECT topic, count(*) AS records, count(*) FILTER (WHERE len(names) > 0) AS wit
        count(*) FILTER (WHERE dn > fn) AS case_conflicts
 FROM n GROUP BY topic
 """
+
+
+def split_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys of a topic whose records landed in more than one partition, with partitions and record counts.
+
+    Key routing keeps a key's records in one partition and so in order; a key seen
+    in several partitions points at a partitioner change, a resize or explicit
+    partitions overriding the key. Distinct records count once.
+    """
+    df = distinct_records(_records(spark, base_dir).select("topic", "partition", "offset", "key")).where(
+        F.col("key").isNotNull()
+    )
+    per_key = df.groupBy("topic", "key").agg(
+        F.count_distinct("partition").alias("partitions"), F.count(F.lit(1)).alias("records")
+    )
+    return per_key.where(F.col("partitions") > 1).select(
+        "topic", utf8_text("key").alias("key"), "partitions", "records"
+    )
+
+
+SPLIT_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, key FROM topic_records WHERE key IS NOT NULL),
+k AS (SELECT topic, key, count(DISTINCT partition) AS partitions, count(*) AS records FROM d GROUP BY topic, key)
+SELECT topic, decode(key) AS key, partitions, records FROM k WHERE partitions > 1
+"""
