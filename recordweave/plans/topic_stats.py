@@ -205,7 +205,8 @@ def approx_heavy_keys(spark: SparkSession, base_dir: str, share: float = 0.01) -
     """
     df = _records(spark, base_dir).where(F.col("key").isNotNull()).select("topic", "key")
     per_key = df.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("approx_records"))
-    totals = per_key.groupBy("topic").agg(F.sum("approx_records").alias("n"))
+    # One row per topic: broadcast, so the per-key counts are never shuffled by topic.
+    totals = F.broadcast(per_key.groupBy("topic").agg(F.sum("approx_records").alias("n")))
     return (
         per_key.join(totals, on="topic")
         .where(F.col("approx_records") >= F.col("n") * F.lit(share))
