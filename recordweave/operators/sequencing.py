@@ -175,3 +175,47 @@ def running_max_before(
         .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
         .drop("_bucket", "_local_max", "_carry", "_bmax")
     )
+
+
+def previous_distinct_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    cols: Sequence[str],
+    out: str = "previous",
+    first_col: str = "first_of_run",
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    small_groups: bool = False,
+    sizing: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`previous_within` for input with copies, without deduplicating first.
+
+    Rows sharing an ``order_col`` value within a group are copies. ``first_col``
+    marks one row of each run of copies; on that row ``out`` is ``struct(cols)`` of
+    the run with the next lower ``order_col`` value (null for the group's first
+    run). Copies stay next to each other in the window's sort, so no separate
+    deduplication shuffle is needed; ``out`` on the other copies is unspecified.
+    """
+    group_cols = list(group_cols)
+    tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups, sizing)
+    part = Window.partitionBy(*group_cols, "_bucket")
+    w = part.orderBy(order_col)
+    row = F.struct(*[F.col(c) for c in cols])
+    before = F.lag(order_col).over(w)
+    marked = tagged.withColumn(first_col, before.isNull() | (before != F.col(order_col)))
+    local = marked.withColumn(
+        "_prev", F.last(F.when(F.col(first_col), row), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("_tail", F.max_by(row, F.col(order_col)).over(part))
+    tails = local.groupBy(*group_cols, "_bucket").agg(F.first("_tail").alias("_tail"))
+    carried = tails.select(
+        *group_cols,
+        "_bucket",
+        F.lag("_tail").over(Window.partitionBy(*group_cols).orderBy("_bucket")).alias("_carry"),
+    )
+    if small_groups:
+        carried = F.broadcast(carried)
+    return (
+        join_null_safe(local, carried, [*group_cols, "_bucket"])
+        .withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry")))
+        .drop("_bucket", "_prev", "_carry", "_tail")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordweave.functions.text import utf8_text
 from recordweave.operators import topic_stats
-from recordweave.operators.sequencing import previous_within, running_max_before
+from recordweave.operators.sequencing import previous_distinct_within, previous_within, running_max_before
 from recordweave.plans.layout import TOPIC_PARTITIONS
 from recordweave.session import read_table
 from recordweave.sources.topics import distinct_records
@@ -69,31 +69,26 @@ def replay_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A retry is a distinct record whose key and value bytes both equal those of the
     record at the next lower distinct offset of its partition (null equals null).
-    The raw rows are only counted; everything else comes from one deduplication.
+    Copies share their offset, so one range-split window over the raw rows finds
+    both the copies and each record's predecessor: no separate deduplication.
     """
     df = _records(spark, base_dir).select("topic", "partition", "offset", "key", "value")
-    rows = df.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = distinct_records(df)
     # Groups are topic partitions, bounded by the cluster's partition count: their tables are broadcast.
-    with_prev = previous_within(
-        distinct, ["topic", "partition"], "offset", ["key", "value"], out="prev", small_groups=True,
-        sizing=df.select("topic", "partition", "offset"),
+    with_prev = previous_distinct_within(
+        df, ["topic", "partition"], "offset", ["key", "value"], out="prev", first_col="first",
+        small_groups=True, sizing=df.select("topic", "partition", "offset"),
     )
-    per_part = with_prev.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("distinct_offsets"),
-        F.count_if(
-            F.col("prev").isNotNull()
-            & F.col("key").eqNullSafe(F.col("prev.key"))
-            & F.col("value").eqNullSafe(F.col("prev.value"))
-        ).alias("retries"),
+    retry = (
+        F.col("first")
+        & F.col("prev").isNotNull()
+        & F.col("key").eqNullSafe(F.col("prev.key"))
+        & F.col("value").eqNullSafe(F.col("prev.value"))
     )
-    return rows.join(per_part, on=["topic", "partition"]).select(
-        "topic",
-        "partition",
-        "rows",
-        "distinct_offsets",
-        (F.col("rows") - F.col("distinct_offsets")).alias("replayed"),
-        F.col("retries").cast("long").alias("retries"),
+    return with_prev.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("first").alias("distinct_offsets"),
+        (F.count(F.lit(1)) - F.count_if("first")).alias("replayed"),
+        F.count_if(retry).alias("retries"),
     )
 
 
@@ -254,14 +249,16 @@ def offset_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     left by compaction or by transaction markers.
     """
     raw = _records(spark, base_dir).select("topic", "partition", "offset")
-    offsets = raw.distinct()
-    with_prev = previous_within(offsets, ["topic", "partition"], "offset", ["offset"], out="prev", small_groups=True, sizing=raw)
+    with_prev = previous_distinct_within(
+        raw, ["topic", "partition"], "offset", ["offset"], out="prev", first_col="first", small_groups=True
+    )
+    distinct = F.count_if("first")
     return with_prev.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("distinct_offsets"),
+        distinct.alias("distinct_offsets"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
-        (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("missing_offsets"),
-        F.count_if(F.col("offset") - F.col("prev.offset") > 1).alias("gaps"),
+        (F.max("offset") - F.min("offset") + 1 - distinct).alias("missing_offsets"),
+        F.count_if(F.col("first") & (F.col("offset") - F.col("prev.offset") > 1)).alias("gaps"),
     )
 
 

@@ -41,3 +41,17 @@ def test_running_max_before_equals_window(spark):
     w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     expected = df.withColumn("m", F.max("v").over(w))
     assert _rows(got.select(*expected.columns)) == _rows(expected)
+
+
+def test_previous_distinct_within_equals_dedupe_then_lag(spark):
+    from recordweave.operators.sequencing import previous_distinct_within
+
+    base = _skewed(spark)
+    # Copies: every fifth row appears three times.
+    df = base.unionByName(base.where(F.col("o") % 5 == 0)).unionByName(base.where(F.col("o") % 5 == 0))
+    got = previous_distinct_within(df, ["g"], "o", ["v", "k"], out="p", first_col="first", rows_per_range=61)
+    firsts = got.where("first").drop("first")
+    assert firsts.count() == base.count()
+    w = Window.partitionBy("g").orderBy("o")
+    expected = base.withColumn("p", F.lag(F.struct("v", "k")).over(w))
+    assert _rows(firsts.select(*expected.columns)) == _rows(expected)
