@@ -158,12 +158,21 @@ def running_max_before(
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     small_groups: bool = False,
     sizing: DataFrame | None = None,
+    first_col: str | None = None,
 ) -> DataFrame:
-    """Add ``out``: the largest ``value_col`` among earlier rows of the group (null for the first row)."""
+    """Add ``out``: the largest ``value_col`` among earlier rows of the group (null for the first row).
+
+    With ``first_col``, rows sharing an ``order_col`` value are copies: ``first_col``
+    marks one row of each run, and on it ``out`` covers only rows with a smaller
+    ``order_col`` value, so the input needs no deduplication first.
+    """
     group_cols = list(group_cols)
     tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups, sizing)
     part = Window.partitionBy(*group_cols, "_bucket")
     w = part.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    if first_col is not None:
+        before = F.lag(order_col).over(part.orderBy(order_col))
+        tagged = tagged.withColumn(first_col, before.isNull() | (before != F.col(order_col)))
     local = tagged.withColumn("_local_max", F.max(value_col).over(w)).withColumn("_bmax", F.max(value_col).over(part))
     per_bucket = local.groupBy(*group_cols, "_bucket").agg(F.max("_bmax").alias("_bmax"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

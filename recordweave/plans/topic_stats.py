@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordweave.functions.text import utf8_text
 from recordweave.operators import topic_stats
-from recordweave.operators.sequencing import previous_distinct_within, previous_within, running_max_before
+from recordweave.operators.sequencing import previous_distinct_within, running_max_before
 from recordweave.plans.layout import TOPIC_PARTITIONS
 from recordweave.session import read_table
 from recordweave.sources.topics import distinct_records
@@ -123,11 +123,11 @@ def hot_keys_per_partition(spark: SparkSession, base_dir: str, k: int = 3) -> Da
 def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records created before the latest create time already seen at lower offsets of their partition."""
     raw = _records(spark, base_dir).select("topic", "partition", "offset", "timestamp")
-    df = distinct_records(raw)
+    # Copies share their offset: the window marks one row per offset instead of a deduplication shuffle.
     seen = running_max_before(
-        df, ["topic", "partition"], "offset", "timestamp", out="seen", small_groups=True, sizing=raw.select("topic", "partition", "offset")
+        raw, ["topic", "partition"], "offset", "timestamp", out="seen", small_groups=True, first_col="first"
     )
-    return seen.where(F.col("seen").isNotNull() & (F.col("timestamp") < F.col("seen"))).select(
+    return seen.where(F.col("first") & F.col("seen").isNotNull() & (F.col("timestamp") < F.col("seen"))).select(
         "topic",
         "partition",
         "offset",

@@ -55,3 +55,12 @@ def test_previous_distinct_within_equals_dedupe_then_lag(spark):
     w = Window.partitionBy("g").orderBy("o")
     expected = base.withColumn("p", F.lag(F.struct("v", "k")).over(w))
     assert _rows(firsts.select(*expected.columns)) == _rows(expected)
+
+
+def test_running_max_skips_copies_with_first_flag(spark):
+    base = _skewed(spark)
+    df = base.unionByName(base.where(F.col("o") % 3 == 0))
+    got = running_max_before(df, ["g"], "o", "v", out="m", rows_per_range=41, first_col="first").where("first").drop("first")
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    expected = base.withColumn("m", F.max("v").over(w))
+    assert _rows(got.select(*expected.columns)) == _rows(expected)
