@@ -64,3 +64,15 @@ def test_running_max_skips_copies_with_first_flag(spark):
     w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     expected = base.withColumn("m", F.max("v").over(w))
     assert _rows(got.select(*expected.columns)) == _rows(expected)
+
+
+def test_hot_group_is_split_into_bounded_ranges(spark):
+    from recordweave.operators.sequencing import range_buckets
+
+    # One group holds a third of the rows; ranges of at most about 500 rows are asked for.
+    rows = [("hot", i) for i in range(6000)] + [(f"g{i % 40}", i) for i in range(12000)]
+    df = spark.createDataFrame(rows, "g string, o long")
+    sizes = range_buckets(df, ["g"], "o", rows_per_range=500).groupBy("g", "_bucket").count()
+    hot = sizes.where(F.col("g") == "hot").collect()
+    assert len(hot) == 12
+    assert max(r["count"] for r in sizes.collect()) <= 501
