@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordweave.llm import decontamination, mixing, near_duplicates, packed_ids, quality
+from recordweave.llm import decontamination, licenses, line_chunks, mixing, near_duplicates, packed_ids, quality, token_counts, vector_links
 from recordweave.session import read_table
 
 
@@ -38,3 +38,23 @@ def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are alike by 85 % or more."""
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), width=3, percent=85)
+
+
+def count_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every whole document, and whether they exceed a context of 4096."""
+    return token_counts.token_counts(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def find_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence statements in the documents, with their coverage and place."""
+    return licenses.license_statements(read_table(spark, base_dir, "documents"))
+
+
+def near_equal_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of 0.98 or more."""
+    return vector_links.vector_links(read_table(spark, base_dir, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds."""
+    return line_chunks.remove_repeated_chunks(read_table(spark, base_dir, "documents"))
