@@ -63,7 +63,7 @@ class ByteLevelEncoder:
     ``most_words`` kept words, the store starts afresh.
     """
 
-    def __init__(self, path: str, most_words: int = 700_000):
+    def __init__(self, path: str, most_words: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
