@@ -41,13 +41,13 @@ def body_lines(body: Column | str) -> Column:
 def parse_id(c: Column | str) -> Column:
     """A ledger id: all ASCII digits and fitting a bigint, else null (the line is bad)."""
     s = _col(c)
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
 
 
 def parse_amount(c: Column | str) -> Column:
     """A decimal number such as ``-12.50`` as a double, anything else null."""
     s = _col(c)
-    return F.when(s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), s.try_cast("double"))
+    return F.when(s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), s.try_cast("double"))
 
 
 def parse_active(c: Column | str) -> Column:

@@ -97,12 +97,11 @@ def read_from_positions(records: DataFrame, commits: DataFrame, group: str, rese
         missing = (
             mine.select(*PARTITION_KEY).distinct().join(F.broadcast(positions), on=PARTITION_KEY, how="left_anti")
         )
-        # Only the first names travel to the driver, for the error message.
-        names = [f"{r.topic}-{r.partition}" for r in missing.orderBy(*PARTITION_KEY).limit(50).collect()]
+        # As many names as partitions at most travel to the driver, for the error message.
+        names = [f"{r.topic}-{r.partition}" for r in missing.orderBy(*PARTITION_KEY).collect()]
         if names:
             raise RuntimeError(
-                f"group {group!r} has no committed position for partitions {', '.join(names)}"
-                f"{' and more' if len(names) == 50 else ''} and reset is 'none'"
+                f"group {group!r} has no committed position for partitions {', '.join(names)} and reset is 'none'"
             )
     joined = mine.join(F.broadcast(positions), on=PARTITION_KEY, how="left")
     keep = F.col("offset") >= F.col("position")

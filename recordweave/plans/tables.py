@@ -22,7 +22,8 @@ def _table_name(prefix: str) -> str:
 
 def save_bucketed(df: DataFrame, name: str, buckets: int, by: str, location: str) -> DataFrame:
     """Store ``df`` as a catalog table in ``buckets`` buckets on ``by``, sorted by it within each bucket."""
-    df.write.bucketBy(buckets, by).sortBy(by).option("path", location).mode("errorifexists").saveAsTable(name)
+    # Dealt out by the bucket column into as many tasks as buckets, each bucket is one sorted file.
+    df.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(by).option("path", location).mode("errorifexists").saveAsTable(name)
     return df.sparkSession.table(name)
 
 

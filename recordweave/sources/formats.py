@@ -87,6 +87,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = CONTROL_A, null_token:
         .option("nullValue", null_token)
         .option("emptyValue", "")
         .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -100,6 +102,8 @@ def write_multidelim(df: DataFrame, path: str, sep: str = "##") -> None:
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -113,6 +117,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -28,7 +28,7 @@ def read_topics(records: DataFrame, topics: Iterable[str] | None = None, pattern
         raise ValueError("give exactly one of topics or pattern")
     if topics is not None:
         return records.where(F.col("topic").isin(list(topics)))
-    return records.where(F.col("topic").rlike(f"^(?:{pattern})$"))
+    return records.where(F.col("topic").rlike(rf"^(?:{pattern})\z"))
 
 
 def read_partitions(records: DataFrame, topic: str, partitions: Iterable[int]) -> DataFrame:

@@ -60,11 +60,9 @@ def committed_positions(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/positions").groupBy("topic", "partition").agg(F.max("position").alias("position"))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _before_batch(spark: SparkSession, path: str, schema: StructType | str, batch_id: int) -> DataFrame:
+    """What earlier micro-batches stored; only the first may find nothing, later ones fail if it is gone."""
+    return spark.read.schema(schema).parquet(path) if batch_id else spark.createDataFrame([], schema)
 
 
 def min_batch_handler(out_dir: str, schema: StructType, threshold: int = 20):
@@ -80,7 +78,7 @@ def min_batch_handler(out_dir: str, schema: StructType, threshold: int = 20):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _read_or_empty(spark, batch_path(f"{out_dir}/pending", batch_id - 1), pending_schema)
+        before = _before_batch(spark, batch_path(f"{out_dir}/pending", batch_id - 1), pending_schema, batch_id)
         rows = before.unionByName(batch.select(*pending_schema.fieldNames())).persist()
         try:
             n = rows.count()
@@ -195,7 +193,7 @@ def keyless_producer_handler(out_dir: str, topic: str, n: int, value: str, order
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = _read_or_empty(spark, f"{out_dir}/counts", "rows long, batch_id long")
+        counts = _before_batch(spark, f"{out_dir}/counts", "rows long, batch_id long", batch_id)
         start = counts.where(F.col("batch_id") < batch_id).agg(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
         ticks = rank_within(batch.withColumn("_all", F.lit(0)), ["_all"], order, out="_seq", small_groups=True)
         out = keyless_records(ticks.withColumn("_seq", F.col("_seq") + start), topic, n, value, seq="_seq").persist()
