@@ -10,26 +10,25 @@ numpy without reading what lies before it.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordweave.session import job_dir
 
-BLOCK_IDS = 1 << 18
+BLOCK_BYTES = 1 << 21
 BLOCKS = "shard int, start bigint, doc_ids array<bigint>, lengths array<bigint>, packed binary"
 
-# Characters with the Unicode property White_Space.
-BLANKS = r"\t-\r \x85\xa0  -     　"
-# A byte-level tokenizer never joins what stands before a blank and a word with what follows.
-WORD_START = re.compile(f"(?= [^{BLANKS}])")
+# Characters with the Unicode property White_Space beyond ASCII, by the length of their UTF-8 form.
+BLANKS_2 = [int.from_bytes(c.encode()) for c in "\x85\xa0"]
+BLANKS_3 = [int.from_bytes(c.encode()) for c in "\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
 
 
 def id_bits(vocabulary: int) -> int:
@@ -55,64 +54,97 @@ def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return digits.reshape(count, bits).astype(np.uint32) @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
+def word_starts(data: np.ndarray, edges: np.ndarray, whole: list[bytes]) -> np.ndarray:
+    """Places in UTF-8 texts that no token of a byte-level tokenizer spans.
+
+    ``edges`` are the places in ``data`` at which texts begin and end. Texts are cut
+    before a space and a word's character and behind ASCII letters, but never within
+    one of the strings ``whole``, which the tokenizer looks for first.
+    """
+    space = data == 0x20
+    letter = ((data | 0x20) - np.uint8(0x61)) < 26
+    begins = np.zeros(len(data) + 1, bool)
+    begins[:-2] = space[:-1] & ~(space | ((data - np.uint8(0x09)) < 5))[1:]
+    wide = np.flatnonzero(begins[:-2] & (data[1:] >= 0x80))
+    padded = np.append(data, np.zeros(3, np.uint8))
+    two = padded[wide + 1].astype(np.uint32) << 8 | padded[wide + 2]
+    begins[wide[np.isin(two, BLANKS_2) | np.isin(two << 8 | padded[wide + 3], BLANKS_3)]] = False
+    begins[edges[1:] - 1] = False
+    begins[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    text = data.tobytes()
+    for string in whole:
+        at = text.find(string)
+        while at >= 0:
+            begins[max(at - 1, 0) : at + len(string)] = False
+            at = text.find(string, at + len(string))
+    begins[edges] = True
+    return np.flatnonzero(begins[:-1])
+
+
 class ByteLevelEncoder:
     """Ids of whole texts under a byte-level BPE tokenizer, as its library gives them.
 
     Texts are cut where the tokenizer always cuts, so every distinct word with its
-    leading blank is encoded once and its ids are looked up from then on. At
+    leading space is encoded once and its ids are looked up from then on. At
     ``most_words`` kept words, the store starts afresh.
     """
 
-    def __init__(self, path: str, most_words: int = 150_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():
-            self.id_bytes[number] = len(token)
-        self.bits = id_bits(len(self.id_bytes))
+        self.model = self.tokenizer.model
+        self.whole = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.bits = id_bits(vocabulary_size(path))
         self.most_words = most_words
         self._forget()
 
     def _forget(self) -> None:
-        self.words: dict[str, int] = {}
+        self.words: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode new words in long runs and part the ids where the words' bytes end."""
-        runs = [new[i : i + 1000] for i in range(0, len(new), 1000)]
-        encoded = self.tokenizer.encode_batch_fast(["".join(run) for run in runs], add_special_tokens=False)
-        ids, ends, done = [self.ids], [self.ends], len(self.ids)
-        for run, encoding in zip(runs, encoded):
-            found = np.array(encoding.ids, np.uint32)
-            word_bytes = np.cumsum([len(word.encode()) for word in run])
-            ends.append(np.searchsorted(np.cumsum(self.id_bytes[found]), word_bytes) + 1 + done)
-            ids.append(found)
-            done += len(found)
-        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
-        self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [WORD_START.split(text) if text else [] for text in texts]
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode and keep new words."""
+        # ASCII letters with at most a space before them are one word to the tokenizer, which writes that space as U+0120.
+        plain, others = [], []
+        for word in new:
+            (plain if word[word[:1] == b" " :].isalpha() else others).append(word)
+        written = b"\n".join(plain).decode().replace(" ", "\u0120").split("\n") if plain else []
+        ids, counts = [], []
+        for word in written:
+            found = self.model.tokenize(word)
+            ids += [token.id for token in found]
+            counts.append(len(found))
+        for encoding in self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False):
+            ids += encoding.ids
+            counts.append(len(encoding.ids))
+        self.words.update(zip(plain + others, range(len(self.words), len(self.words) + len(new))))
+        self.ends = np.append(self.ends, len(self.ids) + np.cumsum(counts))
+        self.ids = np.append(self.ids, np.array(ids, np.uint32))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and how many there are up to the end of each text."""
+        texts = pa.array(texts.fill_null("").cast(pa.large_binary()))
+        edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
+        edges = edges - edges[0]
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        starts = word_starts(data, edges, self.whole)
+        places = pa.py_buffer(np.append(starts, len(data)))
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, places, pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.words) > self.most_words:
             self._forget()
-        new = set().union(*parts).difference(self.words)
-        new.discard("")
-        # Words that do not start with a blank could join with others, so each is a run of its own.
-        for word in [w for w in new if w[0] != " " or w[1:2].isspace() or len(w) == 1]:
-            new.discard(word)
-            self._learn([word])
+        new = [word for word in distinct if word not in self.words]
         if new:
-            self._learn(list(new))
-        return [self._gather([self.words[word] for word in words if word]) for words in parts]
-
-    def _gather(self, numbers: list[int]) -> np.ndarray:
-        at = np.array(numbers, np.int64)
-        starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
-        before = np.cumsum(lengths) - lengths
-        return self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+            self._learn(new)
+        at = np.array([self.words[word] for word in distinct], np.int64)[words.indices.to_numpy()]
+        first, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
+        upto = np.append(0, np.cumsum(lengths))
+        ids = self.ids[np.repeat(first - upto[:-1], lengths) + np.arange(upto[-1])]
+        return ids, upto[np.searchsorted(starts, edges[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -121,6 +153,17 @@ def encoder(path: str) -> ByteLevelEncoder:
     return ByteLevelEncoder(path)
 
 
+def text_runs(batch: pa.RecordBatch, most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch with a ``text`` column in runs of about ``most_bytes`` of text, each text whole."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + most_bytes, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def write_packed(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode every text of ``doc_id, text`` and store the ids in ascending ``doc_id`` order.
 
@@ -131,26 +174,14 @@ def write_packed(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, shard, start = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        doc_ids, ids, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            packed = pack(np.concatenate(ids), model.bits)
-            row = {"shard": shard, "start": start, "doc_ids": doc_ids, "lengths": [len(x) for x in ids], "packed": packed}
-            return pa.RecordBatch.from_pylist([row], schema)
-
         schema = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("packed", pa.binary())])
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                some = batch.slice(i, 256)
-                for doc_id, found in zip(some["doc_id"].to_pylist(), model.encode(some["text"].to_pylist())):
-                    doc_ids.append(doc_id)
-                    ids.append(np.append(found, np.uint32(end_id)))
-                    size += len(found) + 1
-                    if size >= BLOCK_IDS:
-                        yield block()
-                        start, doc_ids, ids, size = start + size, [], [], 0
-        if ids:
-            yield block()
+            for run in text_runs(batch):
+                ids, ends = model.encode(run["text"])
+                ids = np.insert(ids, ends, end_id)
+                row = {"shard": shard, "start": start, "doc_ids": run["doc_id"].to_pylist(), "lengths": np.diff(ends, prepend=0) + 1, "packed": pack(ids, model.bits)}
+                yield pa.RecordBatch.from_pylist([row], schema)
+                start += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
@@ -170,7 +201,8 @@ def read_packed(blocks: DataFrame, vocabulary: int) -> DataFrame:
             for row in batch.to_pylist():
                 lengths = np.array(row["lengths"], np.int64)
                 starts = np.cumsum(lengths) - lengths
-                sums = [zlib.crc32(unpack(row["packed"], bits, a, n).astype("<u4").tobytes()) for a, n in zip(starts.tolist(), lengths.tolist())]
+                ids = unpack(row["packed"], bits, 0, int(lengths.sum())).astype("<u4")
+                sums = [zlib.crc32(ids[a : a + n]) for a, n in zip(starts.tolist(), lengths.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(sums), row["shard"], np.int32)), pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["start"]), pa.array(lengths), pa.array(sums, pa.int64())],
                     names=["shard", "doc_id", "place", "n_tokens", "ids_crc32"],
