@@ -89,7 +89,7 @@ class ByteLevelEncoder:
     ``most_words`` kept words, the store starts afresh.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
