@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from recordweave.session import job_dir
 
 BLOCK_BYTES = 1 << 21
+PART_WORDS = 1 << 19
 BLOCKS = "shard int, start bigint, doc_ids array<bigint>, lengths array<bigint>, packed binary"
 
 # Characters with the Unicode property White_Space beyond ASCII, by the length of their UTF-8 form.
@@ -89,7 +90,7 @@ class ByteLevelEncoder:
     ``most_words`` kept words, the store starts afresh.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -97,9 +98,10 @@ class ByteLevelEncoder:
         self.whole = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.bits = id_bits(vocabulary_size(path))
         self.most_words = most_words
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all kept words."""
         self.words: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
@@ -132,19 +134,26 @@ class ByteLevelEncoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         starts = word_starts(data, edges, self.whole)
-        places = pa.py_buffer(np.append(starts, len(data)))
+        ends = np.append(starts[1:], len(data))
+        if len(self.words) > self.most_words:
+            self.forget()
+        # Long texts are looked up in parts, as the places of all their ids take many times their size.
+        parts = [self._look_up(data, starts[i : i + PART_WORDS], ends[i : i + PART_WORDS]) for i in range(0, len(starts), PART_WORDS)]
+        upto = np.append(0, np.cumsum(np.concatenate([lengths for _, lengths in parts])))
+        return np.concatenate([ids for ids, _ in parts]), upto[np.searchsorted(starts, edges[1:])]
+
+    def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of neighbouring words, and how many each word has."""
+        places = pa.py_buffer(np.append(starts, ends[-1]))
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, places, pa.py_buffer(data)]).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.words) > self.most_words:
-            self._forget()
         new = [word for word in distinct if word not in self.words]
         if new:
             self._learn(new)
         at = np.array([self.words[word] for word in distinct], np.int64)[words.indices.to_numpy()]
         first, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
-        upto = np.append(0, np.cumsum(lengths))
-        ids = self.ids[np.repeat(first - upto[:-1], lengths) + np.arange(upto[-1])]
-        return ids, upto[np.searchsorted(starts, edges[1:])]
+        before = np.cumsum(lengths) - lengths
+        return self.ids[np.repeat(first - before, lengths) + np.arange(lengths.sum())], lengths
 
 
 @lru_cache(maxsize=1)
@@ -182,6 +191,9 @@ def write_packed(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
                 row = {"shard": shard, "start": start, "doc_ids": run["doc_id"].to_pylist(), "lengths": np.diff(ends, prepend=0) + 1, "packed": pack(ids, model.bits)}
                 yield pa.RecordBatch.from_pylist([row], schema)
                 start += len(ids)
+        # Idle workers stay alive beside those of later tasks, so they give their memory back.
+        model.forget()
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
