@@ -95,10 +95,9 @@ def rank_within(
     order_cols = list(order_cols)
     tagged = range_buckets(df, group_cols, order_cols[0], rows_per_range, small_groups, sizing)
     part = Window.partitionBy(*group_cols, "_bucket")
-    local = tagged.withColumn("_local", F.row_number().over(part.orderBy(*order_cols)) - 1).withColumn(
-        "_range_rows", F.count(F.lit(1)).over(part)
-    )
-    counts = local.groupBy(*group_cols, "_bucket").agg(F.max("_range_rows").alias("_range_rows"))
+    local = tagged.withColumn("_local", F.row_number().over(part.orderBy(*order_cols)) - 1)
+    # Counted ahead of the window, so only one partial count per range is shuffled, not the rows again.
+    counts = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_range_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*group_cols, "_bucket", F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_start"))
     if small_groups:
@@ -106,7 +105,7 @@ def rank_within(
     return (
         join_null_safe(local, starts, [*group_cols, "_bucket"])
         .withColumn(out, (F.col("_start") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_local", "_start", "_range_rows")
+        .drop("_bucket", "_local", "_start")
     )
 
 
