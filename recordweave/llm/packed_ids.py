@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from recordweave.session import job_dir
 
 BLOCK_BYTES = 1 << 21
 PART_WORDS = 1 << 19
+WORDS_BETWEEN_TASKS = 100_000
 BLOCKS = "shard int, start bigint, doc_ids array<bigint>, lengths array<bigint>, packed binary"
 
 # Characters with the Unicode property White_Space beyond ASCII, by the length of their UTF-8 form.
@@ -98,14 +100,16 @@ class ByteLevelEncoder:
         self.whole = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.bits = id_bits(vocabulary_size(path))
         self.most_words = most_words
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all kept words."""
         self.words: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def forget(self, but: int = 0) -> None:
+        """Drop all kept words but the first ones, which include most of the frequent ones."""
+        self.words = dict(islice(self.words.items(), but))
+        self.ends = self.ends[: len(self.words) + 1].copy()
+        self.ids = self.ids[: self.ends[-1]].copy()
+
     def _learn(self, new: list[bytes]) -> None:
         """Encode and keep new words."""
         # ASCII letters with at most a space before them are one word to the tokenizer, which writes that space as U+0120.
@@ -191,8 +195,8 @@ def write_packed(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
                 row = {"shard": shard, "start": start, "doc_ids": run["doc_id"].to_pylist(), "lengths": np.diff(ends, prepend=0) + 1, "packed": pack(ids, model.bits)}
                 yield pa.RecordBatch.from_pylist([row], schema)
                 start += len(ids)
-        # Idle workers stay alive beside those of later tasks, so they give their memory back.
-        model.forget()
+        # Idle workers stay alive beside those of later tasks, so they give most of their memory back.
+        model.forget(but=WORDS_BETWEEN_TASKS)
         pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
