@@ -1,17 +1,31 @@
-"""Upserts for tables stored as plain files: the newest row per key wins, tombstones delete.
+"""Upserts for tables stored as plain files: the newest row per key wins.
 
 Without a transactional table format a merge writes the next version of the
 table. Versions are stored bucketed on the merge key, so the next merge reads
-the present version bucket by bucket and shuffles only the batch.
+the present version bucket by bucket and shuffles only the batch. Rows that mark
+a deletion are stored like others and hidden by the reader: without them, an
+older record that arrives late would bring a deleted key back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BUCKET_BYTES = 1 << 30
+
+
+def bucket_count(spark: SparkSession, current_table: str | None, first_batch_bytes: int) -> int:
+    """Buckets of the next version: as many as the present one has, or one per GiB of the first batch and 8 at least."""
+    if current_table:
+        about = spark.sql(f"DESCRIBE EXTENDED {current_table}")
+        return int(about.where("col_name = 'Num Buckets'").first()["data_type"])
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(8, math.ceil(first_batch_bytes / BUCKET_BYTES)))
+
 
 def latest_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` per key of a batch (map-side combined, so hot keys are cheap)."""
@@ -26,7 +40,6 @@ def merged_rows(
     keys: Sequence[str],
     order: Sequence[str],
     buckets: int,
-    delete_when: Column | None = None,
 ) -> DataFrame:
     """The rows of the next version: ``current`` merged with the latest batch row per key (see :func:`merge_into_bucketed`)."""
     keys = list(keys)
@@ -50,8 +63,6 @@ def merged_rows(
         merged = joined.select(
             *keys, *[F.when(take_batch, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in others]
         ).select(*cols)
-    if delete_when is not None:
-        merged = merged.where(~F.coalesce(delete_when, F.lit(False)))
     return merged
 
 
@@ -63,7 +74,6 @@ def merge_into_bucketed(
     table: str,
     path: str,
     buckets: int,
-    delete_when: Column | None = None,
 ) -> DataFrame:
     """Merge a batch into a table stored in ``buckets`` buckets on ``keys`` and store the next version.
 
@@ -71,9 +81,8 @@ def merge_into_bucketed(
     (``current``, a table bucketed the same way) the two meet in a full outer join
     on the keys that reads the present version bucket by bucket: only the batch is
     shuffled. The batch row wins when its ``order`` is at least the stored one.
-    Keys whose winning row satisfies ``delete_when`` are removed. The next version
-    is saved as catalog table ``table`` at ``path``, bucketed and sorted on the keys.
+    The next version is saved as catalog table ``table`` at ``path``, bucketed and sorted on the keys.
     """
-    merged = merged_rows(current, batch, keys, order, buckets, delete_when)
+    merged = merged_rows(current, batch, keys, order, buckets)
     merged.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).mode("errorifexists").saveAsTable(table)
     return merged.sparkSession.table(table)

@@ -43,14 +43,14 @@ def apply_chain(df: DataFrame, steps: Sequence[Step], value: str = "value", fail
     Steps are column expressions, so a failure is a value (``ok`` false), never a
     task error. ``failed`` counts the failed steps of each row.
     """
-    cur = F.col(value)
-    n_failed = F.lit(0)
+    df = df.withColumn(failed, F.lit(0))
     for step in steps:
-        ok, new = step(cur)
-        ok = F.coalesce(ok, F.lit(False))
-        cur = F.when(ok, new).otherwise(cur)
-        n_failed = n_failed + F.when(ok, 0).otherwise(1)
-    return df.withColumn(value, cur).withColumn(failed, n_failed.cast("int"))
+        # Each step reads the column of the one before; nested expressions would repeat all earlier steps.
+        ok, new = step(F.col(value))
+        df = df.withColumn("_ok", F.coalesce(ok, F.lit(False))).withColumns(
+            {value: F.when(F.col("_ok"), new).otherwise(F.col(value)), failed: F.col(failed) + F.when(F.col("_ok"), 0).otherwise(1)}
+        )
+    return df.drop("_ok")
 
 
 def explode_headers(df: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:

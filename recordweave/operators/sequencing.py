@@ -109,45 +109,6 @@ def rank_within(
     )
 
 
-def previous_within(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_col: str,
-    cols: Sequence[str],
-    out: str = "previous",
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    small_groups: bool = False,
-    sizing: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``out``: ``struct(cols)`` of the previous row of the group in ``order_col`` order, null for the first.
-
-    ``order_col`` must be unique within a group.
-    """
-    group_cols = list(group_cols)
-    tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups, sizing)
-    part = Window.partitionBy(*group_cols, "_bucket")
-    w = part.orderBy(order_col)
-    row = F.struct(*[F.col(c) for c in cols])
-    local = (
-        tagged.withColumn("_prev", F.lag(row).over(w))
-        .withColumn("_first", F.row_number().over(w) == 1)
-        .withColumn("_tail", F.max_by(row, F.col(order_col)).over(part))
-    )
-    tails = local.groupBy(*group_cols, "_bucket").agg(F.first("_tail").alias("_tail"))
-    carried = tails.select(
-        *group_cols,
-        "_bucket",
-        F.lag("_tail").over(Window.partitionBy(*group_cols).orderBy("_bucket")).alias("_carry"),
-    )
-    if small_groups:
-        carried = F.broadcast(carried)
-    return (
-        join_null_safe(local, carried, [*group_cols, "_bucket"])
-        .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
-        .drop("_bucket", "_prev", "_first", "_carry", "_tail")
-    )
-
-
 def running_max_before(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -167,13 +128,14 @@ def running_max_before(
     """
     group_cols = list(group_cols)
     tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups, sizing)
+    # Taken ahead of the window, so only one partial maximum per range is shuffled, not the rows again.
+    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(F.max(value_col).alias("_bmax"))
     part = Window.partitionBy(*group_cols, "_bucket")
     w = part.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     if first_col is not None:
         before = F.lag(order_col).over(part.orderBy(order_col))
         tagged = tagged.withColumn(first_col, before.isNull() | (before != F.col(order_col)))
-    local = tagged.withColumn("_local_max", F.max(value_col).over(w)).withColumn("_bmax", F.max(value_col).over(part))
-    per_bucket = local.groupBy(*group_cols, "_bucket").agg(F.max("_bmax").alias("_bmax"))
+    local = tagged.withColumn("_local_max", F.max(value_col).over(w))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*group_cols, "_bucket", F.max("_bmax").over(before).alias("_carry"))
     if small_groups:
@@ -181,7 +143,7 @@ def running_max_before(
     return (
         join_null_safe(local, carried, [*group_cols, "_bucket"])
         .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
-        .drop("_bucket", "_local_max", "_carry", "_bmax")
+        .drop("_bucket", "_local_max", "_carry")
     )
 
 
@@ -196,16 +158,21 @@ def previous_distinct_within(
     small_groups: bool = False,
     sizing: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`previous_within` for input with copies, without deduplicating first.
+    """Add ``out``: ``cols`` of the previous row of the group, without deduplicating copies first.
 
     Rows sharing an ``order_col`` value within a group are copies. ``first_col``
     marks one row of each run of copies; on that row ``out`` is ``struct(cols)`` of
     the run with the next lower ``order_col`` value (null for the group's first
     run). Copies stay next to each other in the window's sort, so no separate
     deduplication shuffle is needed; ``out`` on the other copies is unspecified.
+    One value of ``cols`` per range is sent to all tasks, so ``cols`` should be
+    narrow: pass digests of long values.
     """
     group_cols = list(group_cols)
     tagged = range_buckets(df, group_cols, order_col, rows_per_range, small_groups, sizing)
+    # Taken ahead of the window, so only one partial last row per range is shuffled, not the rows again.
+    tails = tagged.groupBy(*group_cols, "_bucket").agg(*[F.max_by(c, order_col).alias(f"_tail_{c}") for c in cols])
+    tail = F.struct(*[F.col(f"_tail_{c}").alias(c) for c in cols])
     part = Window.partitionBy(*group_cols, "_bucket")
     w = part.orderBy(order_col)
     row = F.struct(*[F.col(c) for c in cols])
@@ -213,17 +180,16 @@ def previous_distinct_within(
     marked = tagged.withColumn(first_col, before.isNull() | (before != F.col(order_col)))
     local = marked.withColumn(
         "_prev", F.last(F.when(F.col(first_col), row), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("_tail", F.max_by(row, F.col(order_col)).over(part))
-    tails = local.groupBy(*group_cols, "_bucket").agg(F.first("_tail").alias("_tail"))
+    )
     carried = tails.select(
         *group_cols,
         "_bucket",
-        F.lag("_tail").over(Window.partitionBy(*group_cols).orderBy("_bucket")).alias("_carry"),
+        F.lag(tail).over(Window.partitionBy(*group_cols).orderBy("_bucket")).alias("_carry"),
     )
     if small_groups:
         carried = F.broadcast(carried)
     return (
         join_null_safe(local, carried, [*group_cols, "_bucket"])
         .withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry")))
-        .drop("_bucket", "_prev", "_carry", "_tail")
+        .drop("_bucket", "_prev", "_carry")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.operators import cells as cellops
-from recordweave.session import job_dir, read_table, table_name
+from recordweave.operators.merge import bucket_count
+from recordweave.session import job_dir, read_table, table_bytes, table_name
 
 FAMILIES = ["base_info", "extra_info"]
 
@@ -48,14 +49,13 @@ def merge_cells_into_profiles(
     table_dir: str | None = None,
     current_table: str | None = None,
     table: str | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Newer cell writes upserted into the profile table, giving the current profile per row key.
 
     Each field takes the newest write among the profile (at its row version) and
     the cells; the profile wins a tie, then the greatest cell value. Only the
     families and qualifiers of the profile schema are kept. The merged table is
-    stored in ``buckets`` buckets on row_key; with ``current_table`` (a version
+    stored in buckets on row_key; with ``current_table`` (a version
     written by this job) the next merge reads it bucket by bucket and shuffles only
     the cell writes.
     """
@@ -65,5 +65,9 @@ def merge_cells_into_profiles(
     writes = cellops.newest_field_writes(read_table(spark, base_dir, "cell_puts"), fields)
     merged = cellops.merge_cells(profiles, writes, fields, profiles.schema)
     name = table or table_name("profiles")
+    buckets = bucket_count(spark, current_table, table_bytes(spark, base_dir, "profile_rows"))
+    if not current_table:
+        # Dealt out like the buckets, so each bucket is one sorted file; later versions are already read that way.
+        merged = merged.repartition(buckets, "row_key")
     merged.write.bucketBy(buckets, "row_key").sortBy("row_key").option("path", target).mode("errorifexists").saveAsTable(name)
     return spark.table(name).select("row_key", *FAMILIES, "version")

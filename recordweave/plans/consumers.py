@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from recordweave.functions.text import utf8_text
 from recordweave.operators import consumers
-from recordweave.operators.merge import merge_into_bucketed
-from recordweave.session import job_dir, read_table, table_name
+from recordweave.operators.merge import bucket_count, merge_into_bucketed
+from recordweave.session import job_dir, read_table, table_bytes, table_name
 from recordweave.sources.topics import distinct_records
 
 
@@ -98,14 +98,13 @@ def compacted_topic_view(
     table_dir: str | None = None,
     current_table: str | None = None,
     table: str | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
-    """Latest value of every key per topic merged into a compacted table; tombstoned keys removed.
+    """Latest value of every key per topic merged into a compacted table; tombstoned keys are absent.
 
     The latest record per (topic, key) wins by (timestamp, partition, offset). A
     newer record replaces the stored one and a key whose newest record has a null
-    value is deleted. The table is stored in ``buckets`` buckets on (topic, key);
-    with ``current_table`` (its present version) the merge reads that version
+    value is absent from the result. The table keeps such tombstones, so that an older
+    record cannot restore the key. It is stored in buckets on (topic, key); with ``current_table`` (its present version) the merge reads that version
     bucket by bucket and shuffles only the new records. The next version is saved
     as ``table`` at ``table_dir``.
     """
@@ -113,9 +112,10 @@ def compacted_topic_view(
     current = spark.table(current_table) if current_table else None
     merged = merge_into_bucketed(
         current, keyed_records(_records(spark, base_dir)), keys=["topic", "key"], order=["timestamp", "partition", "offset"],
-        table=table or table_name("compacted"), path=target, buckets=buckets, delete_when=F.col("value").isNull(),
+        table=table or table_name("compacted"), path=target,
+        buckets=bucket_count(spark, current_table, table_bytes(spark, base_dir, "topic_records")),
     )
-    return merged.select("topic", "key", utf8_text("value").alias("value"), "partition", "offset")
+    return merged.where(F.col("value").isNotNull()).select("topic", "key", utf8_text("value").alias("value"), "partition", "offset")
 
 
 def commit_resets(spark: SparkSession, base_dir: str) -> DataFrame:

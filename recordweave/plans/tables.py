@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordweave.session import job_dir, read_table
+from recordweave.session import job_dir, read_table, stored_bytes, table_bytes
 from recordweave.sources.formats import clustered
 from recordweave.sources.topics import RECORD_COLUMNS
 
@@ -72,26 +72,23 @@ def parquet_topic_layout(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.schema(df.schema).parquet(target).select(*RECORD_COLUMNS)
 
 
-def stored_bytes(df: DataFrame) -> DataFrame:
-    """Total bytes of the files behind a file-source DataFrame, from the file metadata column."""
-    files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).distinct()
-    return files.agg(F.coalesce(F.sum("s"), F.lit(0)).alias("bytes"))
-
-
 def compact(spark: SparkSession, src: str, dst: str, target_bytes: int) -> DataFrame:
     """Rewrite the Parquet table at ``src`` into ``ceil(bytes / target_bytes)`` files at ``dst``."""
     df = spark.read.parquet(src)
-    total = stored_bytes(df).first()["bytes"]
-    n = max(1, math.ceil(total / target_bytes))
+    n = max(1, math.ceil(stored_bytes(spark, src) / target_bytes))
     df.repartition(n).write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
 
 
 def compact_files(
-    spark: SparkSession, base_dir: str, target_bytes: int = 128 * 1024 * 1024, small_files: int = 64, out_dir: str | None = None
+    spark: SparkSession, base_dir: str, target_bytes: int = 128 * 1024 * 1024, small_files: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Landed records stored as many small files, then rewritten to a new path as fewer files near ``target_bytes``."""
+    """Landed records stored as many small files, then rewritten to a new path as fewer files near ``target_bytes``.
+
+    Unless ``small_files`` says otherwise, there are four small files per ``target_bytes`` of records, and 64 at least.
+    """
     target = out_dir or job_dir(spark, "compact_files")
+    small_files = small_files or max(64, math.ceil(4 * table_bytes(spark, base_dir, "topic_records") / target_bytes))
     records = read_table(spark, base_dir, "topic_records").select(*COMPACT_COLUMNS)
     records.repartition(small_files).write.mode("errorifexists").parquet(f"{target}/small")
     return compact(spark, f"{target}/small", f"{target}/compacted", target_bytes).select(*COMPACT_COLUMNS)

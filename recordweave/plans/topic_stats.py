@@ -71,18 +71,21 @@ def replay_report(spark: SparkSession, base_dir: str) -> DataFrame:
     record at the next lower distinct offset of its partition (null equals null).
     Copies share their offset, so one range-split window over the raw rows finds
     both the copies and each record's predecessor: no separate deduplication.
+    Keys and values are compared by two 64-bit hashes, so their bytes stay out of the shuffle.
     """
-    df = _records(spark, base_dir).select("topic", "partition", "offset", "key", "value")
+    record = [F.col("key").isNull(), F.col("key"), F.col("value").isNull(), F.col("value")]
+    digests = [F.xxhash64(F.lit(seed), *record).alias(f"digest{seed}") for seed in (1, 2)]
+    df = _records(spark, base_dir).select("topic", "partition", "offset", *digests)
     # Groups are topic partitions, bounded by the cluster's partition count: their tables are broadcast.
     with_prev = previous_distinct_within(
-        df, ["topic", "partition"], "offset", ["key", "value"], out="prev", first_col="first",
+        df, ["topic", "partition"], "offset", ["digest1", "digest2"], out="prev", first_col="first",
         small_groups=True, sizing=df.select("topic", "partition", "offset"),
     )
     retry = (
         F.col("first")
         & F.col("prev").isNotNull()
-        & F.col("key").eqNullSafe(F.col("prev.key"))
-        & F.col("value").eqNullSafe(F.col("prev.value"))
+        & (F.col("digest1") == F.col("prev.digest1"))
+        & (F.col("digest2") == F.col("prev.digest2"))
     )
     return with_prev.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("rows"),

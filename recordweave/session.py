@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -36,6 +37,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, taken from their listing; no file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
+def table_bytes(spark: SparkSession, base_dir: str, name: str) -> int:
+    """Total size of the files of table ``name``."""
+    return stored_bytes(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and read it back, cutting its lineage.
 

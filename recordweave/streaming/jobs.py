@@ -1,7 +1,7 @@
 """Complete streaming consumers: a source folder, a consumer-group folder and an output folder.
 
-Each function processes what has arrived in ``source`` (micro-batch by
-micro-batch, ``files_per_batch`` files at a time), commits its progress under
+Each function processes what has arrived in ``source``, in one micro-batch or in
+several of at most ``files_per_batch`` files, commits its progress under
 ``group_dir`` and returns the output read back. Calling it again with the same
 ``group_dir`` resumes after the last committed batch; a new ``group_dir`` is an
 independent consumer group.
@@ -24,9 +24,13 @@ from recordweave.streaming.runner import run_available
 RECORD_FIELDS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def record_stream(spark: SparkSession, source: str, schema: StructType | str, files_per_batch: int = 1) -> DataFrame:
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+
+
+def record_stream(spark: SparkSession, source: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """Landed records arriving as Parquet files in ``source``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return spark.readStream.schema(schema).options(**_batch_limit(files_per_batch)).parquet(source)
 
 
 def consume_lines(stream: DataFrame, group_dir: str, out_dir: str) -> DataFrame:
@@ -81,12 +85,12 @@ def keyless_producer(stream: DataFrame, topic: str, n: int, value: str, group_di
     return stream.sparkSession.read.parquet(f"{out_dir}/records").select("topic", "partition", "timestamp", "key", "value")
 
 
-def ledger_file_stream(spark: SparkSession, files_glob: str, files_per_batch: int = 1) -> DataFrame:
+def ledger_file_stream(spark: SparkSession, files_glob: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed ledger files as ``(path, body, landed_at)`` rows, one per file, as they arrive."""
     return (
         spark.readStream.format("text")
         .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_limit(files_per_batch))
         .load(files_glob)
         .select(
             F.regexp_extract(file_path(), r"(landing/.*)$", 1).alias("path"),

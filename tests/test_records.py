@@ -42,3 +42,20 @@ def test_codec_keeps_null_and_empty_apart(spark):
     got = apply_codec(df, FlaggedLengthCodec(), ["key", "value"], keep=["id"]).collect()
     assert [(r.key, r.value) for r in got] == [(None, ""), ("", None), ("ключ", "a\tb ")]
     assert [r.encoded_bytes for r in got] == [10, 10, 10 + len("ключ".encode()) + 4]
+
+
+def test_long_chain_is_planned_quickly(spark):
+    import time
+
+    steps = [lambda v, i=i: (F.length(v) % 3 != i % 3, F.concat(v, F.lit(str(i % 10)))) for i in range(20)]
+    started = time.monotonic()
+    row = rec.apply_chain(spark.createDataFrame([("ab",)], "value string"), steps).first()
+    taken = time.monotonic() - started
+    value, failed = "ab", 0
+    for i in range(20):
+        if len(value) % 3 != i % 3:
+            value += str(i % 10)
+        else:
+            failed += 1
+    assert (row["value"], row["failed_steps"]) == (value, failed)
+    assert taken < 10

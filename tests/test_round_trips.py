@@ -1,6 +1,7 @@
 """Writers read back what they wrote; layouts and merges keep their laws."""
 
 import glob
+import datetime
 import os
 
 import pytest
@@ -70,8 +71,32 @@ def test_dedupe_is_idempotent(spark, sf, scratch):
 
 def test_compacted_view_drops_tombstones(spark, sf, scratch):
     got = consumers.compacted_topic_view(spark, sf, table_dir=f"{scratch}/c")
-    assert got.where(F.col("value").isNull()).count() == 0
-    assert got.count() == got.select("topic", "key").distinct().count()
+    latest = {}
+    for r in _table(spark, sf, "topic_records").where(F.col("key").isNotNull()).collect():
+        order = (r.timestamp is not None, r.timestamp, r.partition, r.offset)
+        if (r.topic, bytes(r.key)) not in latest or order > latest[r.topic, bytes(r.key)][0]:
+            latest[r.topic, bytes(r.key)] = order, r.value
+    expected = {(*k, bytes(v).decode("utf-8", "replace"), *o[2:]) for k, (o, v) in latest.items() if v is not None}
+    rows = got.collect()
+    assert {(r.topic, bytes(r.key), r.value, r.partition, r.offset) for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_an_older_record_does_not_restore_a_deleted_key(spark, scratch):
+    kinds = "topic string, key binary, value binary, partition int, offset long, timestamp timestamp_ltz"
+    at = lambda minute: datetime.datetime(2026, 9, 1, 12, minute)
+    batches = {
+        "first": [("t", b"a", b"1", 0, 1, at(1)), ("t", b"b", b"1", 0, 2, at(1))],
+        "deletion": [("t", b"a", None, 0, 3, at(10))],
+        "late": [("t", b"a", b"old", 0, 4, at(5)), ("t", b"b", b"2", 0, 5, at(11))],
+    }
+    current = None
+    for name, rows in batches.items():
+        spark.createDataFrame(rows, kinds).write.parquet(f"{scratch}/{name}/topic_records.parquet")
+        view = consumers.compacted_topic_view(
+            spark, f"{scratch}/{name}", table_dir=f"{scratch}/{name}/table", table=f"restore_{name}", current_table=current
+        )
+        current = f"restore_{name}"
+    assert [(bytes(r.key), r.value) for r in view.collect()] == [(b"b", "2")]
 
 
 def test_write_partitioned_counts_every_row(spark, sf, scratch):
@@ -173,11 +198,11 @@ def test_bucketed_merge_shuffles_only_the_batch(spark, scratch):
     first = spark.createDataFrame([(i, f"v{i}", i) for i in range(500)], "id long, v string, ts long")
     merge_into_bucketed(None, first, ["id"], ["ts"], "merge_plan_v1", f"{scratch}/v1", 8)
     batch = spark.createDataFrame([(i % 300, f"w{i}", 1000 + i) for i in range(250, 900)] + [(7, None, 5000)], "id long, v string, ts long")
-    rows = merged_rows(spark.table("merge_plan_v1"), batch, ["id"], ["ts"], 8, delete_when=F.col("v").isNull())
+    rows = merged_rows(spark.table("merge_plan_v1"), batch, ["id"], ["ts"], 8)
     got = {r.id: r.v for r in rows.collect()}
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 2
-    assert 7 not in got and got[10] == "w610" and got[400] == "v400" and got[299] == "w899" and len(got) == 499
+    assert got[7] is None and got[10] == "w610" and got[400] == "v400" and got[299] == "w899" and len(got) == 500
 
 
 def test_cell_merges_track_field_versions(spark, scratch):

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from recordweave.operators.sequencing import previous_within, rank_within, running_max_before
+from recordweave.operators.sequencing import rank_within, running_max_before
 
 
 def _rows(df):
@@ -27,14 +27,6 @@ def test_rank_within_equals_row_number(spark):
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 
-def test_previous_within_equals_lag(spark):
-    df = _skewed(spark)
-    got = previous_within(df, ["g"], "o", ["v", "k"], out="p", rows_per_range=61)
-    w = Window.partitionBy("g").orderBy("o")
-    expected = df.withColumn("p", F.lag(F.struct("v", "k")).over(w))
-    assert _rows(got.select(*expected.columns)) == _rows(expected)
-
-
 def test_running_max_before_equals_window(spark):
     df = _skewed(spark)
     got = running_max_before(df, ["g"], "o", "v", out="m", rows_per_range=53)
@@ -76,3 +68,15 @@ def test_hot_group_is_split_into_bounded_ranges(spark):
     hot = sizes.where(F.col("g") == "hot").collect()
     assert len(hot) == 12
     assert max(r["count"] for r in sizes.collect()) <= 501
+
+
+def test_rows_are_sorted_once(spark):
+    from recordweave.operators.sequencing import previous_distinct_within
+
+    df = spark.range(1000).selectExpr("id % 3 AS g", "id AS o", "id * 7 AS v")
+    seen = running_max_before(df, ["g"], "o", "v", small_groups=True)
+    before = previous_distinct_within(df, ["g"], "o", ["v"], small_groups=True)
+    for result in (seen, before):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        # One sort and shuffle is for the rows, the other for the one row per range.
+        assert plan.count("Sort [") == 2, plan
