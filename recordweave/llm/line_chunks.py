@@ -1,10 +1,11 @@
 """Removing passages that repeat across a corpus, by content-defined chunks of lines.
 
-Lines are hashed, and a rolling hash over each line and the one before decides
-whether a chunk ends there. Boundaries depend on content alone, so they return
-wherever a passage returns, whatever stands before it. A line of 50 words or more
-is a chunk of its own. Chunks whose hash occurs more than once are compared byte
-by byte; the first occurrence by document id stays and the others are removed.
+A passage is one line of 50 words or more, or several lines of 15 words together. From
+each line the shortest passage that starts there and the shortest that ends there are
+chunks. They overlap and depend on nothing outside them, so together they cover a
+repeated passage from its first line to its last, wherever it stands. Chunks whose hash
+occurs more than once are compared byte by byte; the first occurrence by document id
+stays and the lines of the others are removed.
 """
 
 from __future__ import annotations
@@ -21,81 +22,77 @@ from recordweave.session import job_dir, materialize
 
 LONG_LINE = 50
 LEAST_WORDS = 15
-ENDS_ONE_IN = 3
 BROADCAST_ROWS = 500_000
 
 
-def line_chunks(text: bytes | None) -> list[tuple[int, int, bool]]:
-    """First line, one past the last, and whether it may be removed, of each chunk of a text.
+def line_chunks(text: bytes | None) -> list[tuple[int, int]]:
+    """First line and one past the last of each chunk of a text; none for null.
 
-    A chunk may be removed if it is a line of ``LONG_LINE`` words or more, or has several
-    lines and ``LEAST_WORDS`` words. A null text has no chunks.
+    A chunk is a line of ``LONG_LINE`` words or more, or has several lines and
+    ``LEAST_WORDS`` words. It starts and ends with a line that has words.
     """
-    if text is None:
-        return []
-    chunks, first, words, before = [], 0, 0, 0
-    for i, line in enumerate(text.split(b"\n")):
-        size, own = len(line.split()), xxhash.xxh64_intdigest(line)
+    lines = [(i, size) for i, line in enumerate(text.split(b"\n") if text else []) if (size := len(line.split()))]
+    # ``start`` is the last line from which a chunk can reach the line at hand; ``words`` are those after it.
+    chunks, start, words = [], -1, 0
+    for end, (last, size) in enumerate(lines):
+        before, words = start, words + size
         if size >= LONG_LINE:
-            if i > first:
-                chunks.append((first, i, i - first > 1 and words >= LEAST_WORDS))
-            chunks.append((i, i + 1, True))
-            first, words, before = i + 1, 0, 0
-            continue
-        words += size
-        if (own ^ (before >> 1)) // 64 % ENDS_ONE_IN == 0:
-            chunks.append((first, i + 1, i > first and words >= LEAST_WORDS))
-            first, words = i + 1, 0
-        before = own
-    if first < text.count(b"\n") + 1:
-        last = text.count(b"\n") + 1
-        chunks.append((first, last, last - first > 1 and words >= LEAST_WORDS))
+            start, words = end, 0
+        while start + 1 < end and words >= LEAST_WORDS:
+            start += 1
+            words -= lines[start][1]
+        chunks += [(lines[k][0], last + 1) for k in range(max(0, min(before + 1, start)), start + 1)]
     return chunks
 
 
+def _hash(chunk: bytes) -> int:
+    return xxhash.xxh64_intdigest(chunk) - (1 << 63)
+
+
 def _chunk_rows(docs: DataFrame, with_text: bool) -> DataFrame:
-    """``doc_id, line, hash`` of each chunk that may be removed, with its bytes if asked for."""
+    """``doc_id, line, end, hash`` of each chunk, with its bytes if asked for."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()][: 5 if with_text else 4]
         for ids, texts in id_text_pieces(batches, rows=256):
-            rows = []
+            columns = [[] for _ in kinds]
             for doc_id, text in zip(ids.to_pylist(), texts):
                 lines = text.split(b"\n") if text else []
-                for first, last, removable in line_chunks(text):
-                    if removable and doc_id is not None:
-                        chunk = b"\n".join(lines[first:last])
-                        rows.append((doc_id, first, xxhash.xxh64_intdigest(chunk) - (1 << 63), chunk))
-            columns = [pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.int32()), pa.array([row[2] for row in rows], pa.int64())]
-            columns += [pa.array([row[3] for row in rows], pa.binary())] if with_text else []
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "hash", "chunk"][: len(columns)])
-
-    kinds = "doc_id bigint, line int, hash bigint" + (", chunk binary" if with_text else "")
+                for first, end in line_chunks(text) if doc_id is not None else []:
+                    chunk = b"\n".join(lines[first:end])
+                    for column, value in zip(columns, (doc_id, first, end, _hash(chunk), chunk)):
+                        column.append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(*x) for x in zip(columns, kinds)], names=["doc_id", "line", "end", "hash", "chunk"][: len(kinds)])
+
+    kinds = "doc_id bigint, line int, end int, hash bigint" + (", chunk binary" if with_text else "")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, kinds)
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, line`` of every chunk that repeats the bytes of an earlier one.
+    """``doc_id, line, end, hash, keep`` of every chunk that repeats the bytes of an earlier one.
 
+    Lines before ``keep`` belong to the first occurrence, where that overlaps the chunk.
     Chunks with one hash but different bytes are left alone.
     """
     spark = docs.sparkSession
     places = materialize(_chunk_rows(docs, with_text=False), job_dir(spark, "line_chunks"))
     hashes = materialize(places.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"), job_dir(spark, "repeated_hashes"))
     wanted = F.broadcast(hashes) if hashes.count() <= BROADCAST_ROWS else hashes
-    same = _chunk_rows(docs, with_text=True).join(wanted, "hash").groupBy("hash", "chunk").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    same = _chunk_rows(docs, with_text=True).join(wanted, "hash").groupBy("hash", "chunk").agg(F.min(F.struct("doc_id", "line", "end")).alias("first"))
     same = same.groupBy("hash").agg(F.count("*").alias("texts"), F.min("first").alias("first")).where("texts = 1").select("hash", "first")
-    found = places.join(materialize(same, job_dir(spark, "first_chunks")), "hash")
-    return found.where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
+    found = places.join(materialize(same, job_dir(spark, "first_chunks")), "hash").where(F.struct("doc_id", "line", "end") != F.col("first"))
+    return found.select("doc_id", "line", "end", "hash", F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.end")).otherwise(0).alias("keep"))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id, removed_lines, removed_words, text`` of every document, its text without repeated chunks.
 
-    What is left keeps its lines and their order. Null texts stay null and texts without
-    repeats stay as they are. A row without an id is left alone. Rows that repeat an id
-    lose the same lines.
+    What is left keeps its lines and their order, and every line that had words still
+    stands somewhere. Null texts stay null and texts without repeats stay as they are. A
+    row without an id is left alone. Of rows that repeat an id, each loses only chunks
+    that it holds itself.
     """
-    removed = repeated_chunks(docs).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    removed = repeated_chunks(docs).groupBy("doc_id").agg(F.collect_set(F.struct("line", "end", "hash", "keep")).alias("chunks"))
     removed = materialize(removed.withColumnRenamed("doc_id", "of"), job_dir(docs.sparkSession, "removed_chunks"))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,15 +100,17 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for k in range(0, len(batch), 256):
                 some, rows = batch.slice(k, 256), []
-                for doc_id, text, starts in zip(some["doc_id"].to_pylist(), some["text"].to_pylist(), some["lines"].to_pylist()):
+                for doc_id, text, chunks in zip(some["doc_id"].to_pylist(), some["text"].to_pylist(), some["chunks"].to_pylist()):
                     lines, words = set(), 0
-                    if starts and text is not None:
+                    if chunks and text is not None:
                         split = text.encode().split(b"\n")
-                        lines = {i for first, last, _ in line_chunks(text.encode()) if first in starts for i in range(first, last)}
+                        for chunk in chunks:
+                            if _hash(b"\n".join(split[chunk["line"] : chunk["end"]])) == chunk["hash"]:
+                                lines.update(range(max(chunk["line"], chunk["keep"]), chunk["end"]))
                         words = sum(len(split[i].split()) for i in lines)
                         text = b"\n".join(line for i, line in enumerate(split) if i not in lines).decode()
                     rows.append({"doc_id": doc_id, "removed_lines": len(lines), "removed_words": words, "text": text})
                 yield pa.RecordBatch.from_pylist(rows, kinds)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(removed, F.col("doc_id") == F.col("of"), "left")
-    return rows.select("doc_id", "text", "lines").mapInArrow(rewrite, "doc_id bigint, removed_lines bigint, removed_words bigint, text string")
+    return rows.select("doc_id", "text", "chunks").mapInArrow(rewrite, "doc_id bigint, removed_lines bigint, removed_words bigint, text string")

@@ -99,14 +99,33 @@ def test_repeated_passages_go_and_clean_text_stays(spark):
         assert found[doc_id].text == texts[doc_id] and found[doc_id].removed_lines == 0
     assert found[11].text == texts[11].split("\n")[1] and found[11].removed_words == 60
     assert found[12].text == texts[12].replace(f"{long_line}\n", "")
-    assert found[21].removed_lines >= 6 and set(found[21].text.split("\n")) <= set(texts[21].split("\n"))
+    assert found[21].removed_lines == 12 and found[21].text == "\n".join(texts[21].split("\n")[:2])
     assert line_chunks.remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
-def test_chunks_cover_every_line_once():
-    text = "\n".join(["a b"] * 3 + ["w " * 60] + [str(k) for k in range(40)] + [""]).encode()
-    chunks = line_chunks.line_chunks(text)
-    assert [i for first, last, _ in chunks for i in range(first, last)] == list(range(text.count(b"\n") + 1))
+def test_short_lines_that_repeat_together_go(spark):
+    rng = np.random.default_rng(9)
+    line = lambda n: " ".join(f"w{k}" for k in rng.integers(0, 10_000, n))
+    pair, again = f"{line(43)}\n{line(49)}", line(6)
+    texts = {k: f"{line(k + 3)}\n{pair}\n{line(9)}" for k in range(20)} | {30: "\n".join([again] * 9)}
+    docs = spark.createDataFrame([(doc_id, text, "l", 1) for doc_id, text in texts.items()], DOCS)
+    found = {row.doc_id: row.text for row in line_chunks.remove_repeated_chunks(docs).collect()}
+    assert found[0] == texts[0] and found[30] == "\n".join([again] * 3)
+    assert all(found[k] == texts[k].replace(f"{pair}\n", "") for k in range(1, 20))
+
+
+def test_chunks_cover_every_passage():
+    rng = np.random.default_rng(10)
+    for _ in range(200):
+        sizes = rng.choice([0, 1, 4, 9, 14, 15, 49, 50, 70], rng.integers(1, 12)).tolist()
+        chunks = line_chunks.line_chunks("\n".join("w " * n for n in sizes).encode())
+        is_passage = lambda a, b: max(sizes[a:b]) >= 50 or (sum(n > 0 for n in sizes[a:b]) > 1 and sum(sizes[a:b]) >= 15)
+        assert len(set(chunks)) == len(chunks) and all(is_passage(a, b) for a, b in chunks)
+        for a in range(len(sizes)):
+            for b in range(a + 1, len(sizes) + 1):
+                covered = {i for first, end in chunks if a <= first and end <= b for i in range(first, end)}
+                assert not is_passage(a, b) or covered >= {i for i in range(a, b) if sizes[i]}
+    assert line_chunks.line_chunks(None) == line_chunks.line_chunks(b"") == []
 
 
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
