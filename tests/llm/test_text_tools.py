@@ -76,6 +76,20 @@ def test_license_statements(spark):
     assert licenses.license_statements(docs.limit(0)).count() == 0
 
 
+def test_notices_and_whole_licenses_are_named(spark):
+    texts = licenses.full_texts()
+    expected = {
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "GPL-3.0 grant",
+        "This page is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0 notice",
+        "Released under the Apache License": "Apache",
+        "Released under the Unheard-of License": None,
+    } | {f"before {texts[name]} after": name for name in ("AGPL-3.0 text", "BSD-3-Clause text", "CC0-1.0 text", "GPL-3.0 text", "LGPL-2.1 text", "MPL-2.0 text")}
+    docs = spark.createDataFrame([(k, text, "l", 1) for k, text in enumerate(expected)], DOCS)
+    found = sorted((row.doc_id, row.license) for row in licenses.license_statements(docs).collect())
+    assert found == [(k, name) for k, name in enumerate(expected.values()) if name]
+
+
 def test_alignment_pairs_rise_and_match():
     rng = np.random.default_rng(3)
     for _ in range(300):
