@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from recordweave.llm.texts import alphanumeric_words, id_text_pieces
 
 WINDOW = 13
 PASS_BYTES = 8 << 20
-MARKS = "doc_id bigint, n_words bigint, spans array<struct<first:bigint,last:bigint>>, items array<string>"
+MARKS = "doc_id bigint, digest binary, n_words bigint, spans array<struct<first:bigint,last:bigint>>, items array<string>"
 
 
 def item_windows(items: list[tuple[str | None, bytes | None]]) -> dict[tuple[bytes, ...], set[str]]:
@@ -59,7 +60,7 @@ def rarest_words(windows: dict, uses: dict[bytes, int]) -> dict[bytes, list[tupl
 
 
 def _marks(docs: DataFrame, windows: dict, rarest: dict) -> DataFrame:
-    """Per document its words, the merged spans of words inside windows, and the items found."""
+    """Per row a digest of its text, its words, the merged spans of words inside windows, and the items found."""
 
     def mark(words: list[bytes]) -> tuple[list[dict], list[str]]:
         starts, items = {}, set()
@@ -87,15 +88,21 @@ def _marks(docs: DataFrame, windows: dict, rarest: dict) -> DataFrame:
             words = [alphanumeric_words(text) for text in texts]
             marks = [mark(found) for found in words]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(map(len, words), pa.int64()), pa.array([m[0] for m in marks], span), pa.array([m[1] for m in marks], pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "spans", "items"],
+                [
+                    ids,
+                    pa.array([xxhash.xxh3_128_digest(text or b"") for text in texts], pa.binary()),
+                    pa.array(map(len, words), pa.int64()),
+                    pa.array([m[0] for m in marks], span),
+                    pa.array([m[1] for m in marks], pa.list_(pa.string())),
+                ],
+                names=["doc_id", "digest", "n_words", "spans", "items"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, MARKS)
 
 
 def benchmark_marks(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
-    """``doc_id, n_words, spans, items`` of every document of ``doc_id, text``.
+    """``doc_id, n_words, spans, items`` of every row of ``doc_id, text``.
 
     ``spans`` are the word ranges (first, one past the last) that lie inside
     occurrences of windows of ``benchmark`` (``item_id, text``); ``items`` are the
@@ -103,8 +110,9 @@ def benchmark_marks(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PAS
     and match nothing. An item without id marks words but is not listed.
 
     The benchmark is searched for in passes of about ``pass_bytes`` of its text, so
-    the part that every executor holds is bounded whatever its size. With several
-    passes, rows that repeat a ``doc_id`` count as one document.
+    the part that every executor holds is bounded whatever its size. What the passes
+    find is put together by id and text, and rows that repeat both are given as often
+    as they stand in ``docs``.
     """
     items = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -116,9 +124,14 @@ def benchmark_marks(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PAS
         uses = word_uses(docs, {word for window in windows for word in window}) if windows else {}
         found.append(_marks(docs, windows, rarest_words(windows, uses)))
     if passes == 1:
-        return found[0]
-    joined = reduce(DataFrame.unionAll, found).groupBy("doc_id")
-    return joined.agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        return found[0].drop("digest")
+    joined = reduce(DataFrame.unionAll, found).groupBy("doc_id", "digest").agg(
+        F.max("n_words").alias("n_words"),
+        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        (F.count("*") / passes).cast("int").alias("copies"),
+    )
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "n_words", "spans", "items")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
