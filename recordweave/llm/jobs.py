@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordweave.llm import decontamination, licenses, line_chunks, mixing, near_duplicates, packed_ids, quality, token_counts, vector_links
+from recordweave.llm import decontamination, licenses, line_chunks, mixing, near_duplicates, packed_ids, page_text, quality, token_counts, vector_links
 from recordweave.session import read_table
 
 
@@ -58,3 +58,8 @@ def near_equal_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document holds."""
     return line_chunks.remove_repeated_chunks(read_table(spark, base_dir, "documents"))
+
+
+def extract_page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page, without the template of its site."""
+    return page_text.page_texts(read_table(spark, base_dir, "pages"))
