@@ -103,13 +103,12 @@ def max_nonadjacent_sum(
     """Largest sum of a group's values in ``order`` with no two consecutive rows chosen.
 
     Values must be non-negative; a group holding a negative value gets null. Null
-    values count as 0 in their place. The first ``order`` column must be numeric or
-    a timestamp; ``order`` must be unique within a group.
+    values count as 0 in their place. ``order`` must be unique within a group.
     """
     keys = list(keys)
     order = list(order)
     x = F.coalesce(F.col(value).cast("long"), F.lit(0).cast("long"))
-    tagged = range_buckets(df.withColumn("_x", x), keys, order[0], rows_per_range=fold_rows)
+    tagged = range_buckets(df.withColumn("_x", x), keys, order, rows_per_range=fold_rows)
     entries = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("_x").alias("x"))))
     runs = tagged.groupBy(*keys, "_bucket").agg(
         fold_values(F.transform(entries, lambda e: e["x"])).alias("_m"),

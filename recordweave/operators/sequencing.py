@@ -2,9 +2,10 @@
 
 A window partitioned by the group puts every row of a group into one task, so a
 topic partition holding a third of the data would be sorted by a single core.
-Here each group is split into ranges of its first order column, sized from the
-group's row count (min, max and count are exact and deterministic, so every use
-of the split agrees). Work runs per range in parallel; what crosses a range
+Here each large group is cut into ranges of about equal size, whatever its values
+look like: a hash picks a sample of the rows, and every so many sampled rows a new
+range starts. The hash depends on the rows alone, so every use of the ranges agrees,
+also after a lost executor. Work runs per range in parallel; what crosses a range
 boundary (a running count, a running maximum, the last row) is carried over by
 a small per-range table.
 """
@@ -15,20 +16,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 # Rows per range when a group is split; a sort of this many rows fits one task comfortably.
 DEFAULT_ROWS_PER_RANGE = 2_000_000
-
-
-def _orderable_number(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, DateType):
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
+# Sampled rows per range: sizes then differ by about a sixteenth. Smaller ranges are cut exactly.
+SAMPLES_PER_RANGE = 256
+# Ranges per group at most, which bounds the per-range tables by the number of groups.
+MOST_RANGES = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,39 +34,55 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return left.join(renamed, on=cond, how=how).drop(*[f"_r_{c}" for c in cols])
 
 
+def count_at_most(sorted_values: Column, value: Column, most: int) -> Column:
+    """How many elements of a sorted array of up to ``most`` are at most ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(most.bit_length()))])
+
+    def advance(found: Column, step: Column) -> Column:
+        fits = (found + step <= F.size(sorted_values)) & (F.get(sorted_values, found + step - 1) <= value)
+        return F.when(fits, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def cut_points(source: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], rows_per_range: int) -> DataFrame:
+    """Per group of more than ``rows_per_range`` rows the sorted first ``order_cols`` of its second and later ranges, as ``_cuts``."""
+    cols = [*group_cols, *order_cols]
+    every = max(1, rows_per_range // SAMPLES_PER_RANGE)
+    sample = source.select(*cols)
+    if every > 1:
+        sample = sample.where(F.pmod(F.xxhash64(*cols), F.lit(every)) == 0)
+    number = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols)) - 1
+    starts = sample.withColumn("_number", number).where((F.col("_number") > 0) & (F.col("_number") % round(rows_per_range / every) == 0))
+    cuts = starts.groupBy(*group_cols).agg(F.array_sort(F.collect_list(F.struct(*order_cols))).alias("_cuts"))
+    kept = F.greatest(F.lit(1), F.ceil(F.size("_cuts") / MOST_RANGES))
+    return cuts.withColumn("_cuts", F.filter("_cuts", lambda _, i: i % kept == 0))
+
+
 def range_buckets(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_col: str,
+    order_cols: str | Sequence[str],
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     small_groups: bool = False,
     sizing: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_bucket``: a range number within the group, non-decreasing in ``order_col``.
+    """Add ``_bucket``: a range number within the group, non-decreasing in ``order_cols``.
 
-    Ranges are sized from ``sizing`` (default ``df``): any DataFrame holding at
+    Ranges hold about ``rows_per_range`` rows; rows equal in ``order_cols`` share one.
+    They are cut by ``sizing`` (default ``df``): any DataFrame holding at
     least the groups and order values of ``df``, such as the raw scan ``df`` was
     deduplicated from. Sizes only steer parallelism, so a cheap superset avoids
     computing an expensive ``df`` twice.
     """
     group_cols = list(group_cols)
-    source = df if sizing is None else sizing
-    sv = _orderable_number(source, order_col)
-    v = _orderable_number(df, order_col)
-    stats = source.groupBy(*group_cols).agg(
-        F.min(sv).alias("_lo"),
-        F.max(sv).alias("_hi"),
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_range))).cast("long").alias("_nb"),
-    )
+    order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    cuts = cut_points(df if sizing is None else sizing, group_cols, order_cols, rows_per_range)
     if small_groups:
-        stats = F.broadcast(stats)
-    tagged = join_null_safe(df, stats, group_cols, how="left")
-    width = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-    bucket = F.coalesce(
-        F.least(F.col("_nb") - 1, F.floor((v - F.col("_lo")) * F.col("_nb") / width)).cast("long"),
-        F.lit(0).cast("long"),
-    )
-    return tagged.withColumn("_bucket", bucket).drop("_lo", "_hi", "_nb")
+        cuts = F.broadcast(cuts)
+    place = count_at_most(F.col("_cuts"), F.struct(*order_cols), MOST_RANGES)
+    bucket = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(place)
+    return join_null_safe(df, cuts, group_cols, how="left").withColumn("_bucket", bucket.cast("long")).drop("_cuts")
 
 
 def rank_within(
@@ -86,14 +96,13 @@ def rank_within(
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group in ``order_cols`` order.
 
-    ``order_cols`` must be unique within a group and ascending; the first one must
-    be numeric, a date or a timestamp. ``small_groups`` says the number of groups is
+    ``order_cols`` must be unique within a group and ascending. ``small_groups`` says the number of groups is
     bounded by configuration (such as the topics of a layout), so the per-group
     tables are broadcast; otherwise adaptive execution picks the join.
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
-    tagged = range_buckets(df, group_cols, order_cols[0], rows_per_range, small_groups, sizing)
+    tagged = range_buckets(df, group_cols, order_cols, rows_per_range, small_groups, sizing)
     part = Window.partitionBy(*group_cols, "_bucket")
     local = tagged.withColumn("_local", F.row_number().over(part.orderBy(*order_cols)) - 1)
     # Counted ahead of the window, so only one partial count per range is shuffled, not the rows again.

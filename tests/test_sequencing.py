@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -70,6 +71,18 @@ def test_hot_group_is_split_into_bounded_ranges(spark):
     assert max(r["count"] for r in sizes.collect()) <= 501
 
 
+def test_an_outlier_leaves_ranges_near_the_asked_size(spark):
+    from recordweave.operators.sequencing import range_buckets
+
+    df = spark.range(10_000).selectExpr("'a' AS g", "id AS o").union(spark.sql("SELECT 'a', 1000000000000"))
+    sizes = [r["count"] for r in range_buckets(df, ["g"], "o", rows_per_range=500).groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 501 and len(sizes) == 21
+    # Larger ranges are cut by a sample, here one row in 19 of text keys that all begin alike.
+    keys = spark.range(100_000).selectExpr("'a' AS g", "concat('key-', lpad(id * id, 12, '0')) AS o")
+    sizes = [r["count"] for r in range_buckets(keys, ["g"], "o", rows_per_range=5_000).groupBy("_bucket").count().collect()]
+    assert max(sizes) < 6_500 and len(sizes) in range(17, 25)
+
+
 def test_rows_are_sorted_once(spark):
     from recordweave.operators.sequencing import previous_distinct_within
 
@@ -78,5 +91,6 @@ def test_rows_are_sorted_once(spark):
     before = previous_distinct_within(df, ["g"], "o", ["v"], small_groups=True)
     for result in (seen, before):
         plan = result._jdf.queryExecution().executedPlan().toString()
-        # One sort and shuffle is for the rows, the other for the one row per range.
-        assert plan.count("Sort [") == 2, plan
+        # Other sorts are for the sampled rows and for the one row per range.
+        sorted_rows = [line for line in plan.splitlines() if re.search(r"Sort \[g#\d+L?[^,]*, _bucket#\d+L?[^,]*, o#", line)]
+        assert len(sorted_rows) == 1, plan
