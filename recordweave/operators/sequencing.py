@@ -45,7 +45,7 @@ def count_at_most(sorted_values: Column, value: Column, most: int) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def cut_points(source: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], rows_per_range: int) -> DataFrame:
+def cut_points(source: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], rows_per_range: int, most_ranges: int = MOST_RANGES) -> DataFrame:
     """Per group of more than ``rows_per_range`` rows the sorted first ``order_cols`` of its second and later ranges, as ``_cuts``."""
     cols = [*group_cols, *order_cols]
     every = max(1, rows_per_range // SAMPLES_PER_RANGE)
@@ -55,7 +55,7 @@ def cut_points(source: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     number = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols)) - 1
     starts = sample.withColumn("_number", number).where((F.col("_number") > 0) & (F.col("_number") % round(rows_per_range / every) == 0))
     cuts = starts.groupBy(*group_cols).agg(F.array_sort(F.collect_list(F.struct(*order_cols))).alias("_cuts"))
-    kept = F.greatest(F.lit(1), F.ceil(F.size("_cuts") / MOST_RANGES))
+    kept = F.greatest(F.lit(1), F.ceil(F.size("_cuts") / most_ranges))
     return cuts.withColumn("_cuts", F.filter("_cuts", lambda _, i: i % kept == 0))
 
 
@@ -66,6 +66,7 @@ def range_buckets(
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     small_groups: bool = False,
     sizing: DataFrame | None = None,
+    most_ranges: int = MOST_RANGES,
 ) -> DataFrame:
     """Add ``_bucket``: a range number within the group, non-decreasing in ``order_cols``.
 
@@ -77,10 +78,10 @@ def range_buckets(
     """
     group_cols = list(group_cols)
     order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    cuts = cut_points(df if sizing is None else sizing, group_cols, order_cols, rows_per_range)
+    cuts = cut_points(df if sizing is None else sizing, group_cols, order_cols, rows_per_range, most_ranges)
     if small_groups:
         cuts = F.broadcast(cuts)
-    place = count_at_most(F.col("_cuts"), F.struct(*order_cols), MOST_RANGES)
+    place = count_at_most(F.col("_cuts"), F.struct(*order_cols), most_ranges)
     bucket = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(place)
     return join_null_safe(df, cuts, group_cols, how="left").withColumn("_bucket", bucket.cast("long")).drop("_cuts")
 

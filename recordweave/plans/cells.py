@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.operators import cells as cellops
+from recordweave.operators import regions as regionops
 from recordweave.operators.merge import bucket_count
-from recordweave.session import job_dir, read_table, table_bytes, table_name
+from recordweave.session import job_dir, materialize, read_table, table_bytes, table_name
 
 FAMILIES = ["base_info", "extra_info"]
 
@@ -71,3 +72,15 @@ def merge_cells_into_profiles(
         merged = merged.repartition(buckets, "row_key")
     merged.write.bucketBy(buckets, "row_key").sortBy("row_key").option("path", target).mode("errorifexists").saveAsTable(name)
     return spark.table(name).select("row_key", *FAMILIES, "version")
+
+
+def bulk_load_regions(spark: SparkSession, base_dir: str, r: int = 8, out_dir: str | None = None) -> DataFrame:
+    """Cell writes cut into at most ``r`` regions of about equal load and written as sorted stores per region and family.
+
+    Returns each region's key range, rows and cells per family, taken from the written stores.
+    """
+    target = out_dir or job_dir(spark, "bulk_load_regions")
+    puts = read_table(spark, base_dir, "cell_puts").where(F.col("family").isin(FAMILIES) & F.col("value").isNotNull())
+    cells = materialize(puts.select("row_key", "family", "qualifier", "version", "value").distinct(), f"{target}/cells")
+    stores = regionops.write_stores(regionops.with_region(cells, r), f"{target}/stores")
+    return regionops.region_report(stores, FAMILIES)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.functions.text import utf8_text
-from recordweave.operators import consumers
+from recordweave.operators import consumers, growth
 from recordweave.operators.merge import bucket_count, merge_into_bucketed
-from recordweave.session import job_dir, read_table, table_bytes, table_name
-from recordweave.sources.topics import distinct_records
+from recordweave.session import job_dir, materialize, read_table, table_bytes, table_name
+from recordweave.sources.formats import clustered
+from recordweave.sources.topics import distinct_records, read_topic
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,3 +146,17 @@ w AS (SELECT *, max(committed_offset) OVER (PARTITION BY group_id, topic, partit
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_high FROM c)
 SELECT group_id, topic, partition, commit_ts, committed_offset, previous_high FROM w WHERE committed_offset < previous_high
 """
+
+
+def grow_topic(spark: SparkSession, base_dir: str, topic: str = "web-clicks", n: int = 9, out_dir: str | None = None) -> DataFrame:
+    """Move a topic to ``n`` partitions and give every consumer group positions that skip nothing unread.
+
+    The records are written under ``out_dir/topic`` by new partition and the new positions under ``out_dir/positions``.
+    """
+    target = out_dir or job_dir(spark, "grow_topic")
+    moved = growth.move_records(distinct_records(read_topic(_records(spark, base_dir), topic)), n)
+    clustered(moved, "partition").write.mode("errorifexists").partitionBy("partition").parquet(f"{target}/topic")
+    written = spark.read.schema(moved.schema).parquet(f"{target}/topic")
+    positions = consumers.group_positions(_commits(spark, base_dir).where(F.col("topic") == topic)).select("group_id", "partition", "position")
+    carried = growth.carry_positions(written.select("partition", "offset", "old_partition", "old_offset"), positions, n)
+    return materialize(carried, f"{target}/positions")
