@@ -9,7 +9,8 @@ from recordweave.functions.text import utf8_text
 from recordweave.operators import topic_stats
 from recordweave.operators.sequencing import previous_distinct_within, running_max_before
 from recordweave.plans.layout import TOPIC_PARTITIONS
-from recordweave.session import read_table
+from recordweave.session import job_dir, read_table
+from recordweave.sources.formats import clustered
 from recordweave.sources.topics import distinct_records
 
 
@@ -330,3 +331,31 @@ WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, key
 k AS (SELECT topic, key, count(DISTINCT partition) AS partitions, count(*) AS records FROM d GROUP BY topic, key)
 SELECT topic, decode(key) AS key, partitions, records FROM k WHERE partitions > 1
 """
+
+
+def store_key_sketches(records: DataFrame, path: str, log_entries: int = 14) -> DataFrame:
+    """Add one summary of the distinct keys per topic and UTC day of ``records`` to the table at ``path``.
+
+    A summary keeps at most 2**``log_entries`` hashes (128 KB by default), estimates within about 2 %, and does not
+    depend on the order or number of copies of the records. ``path`` is partitioned by day; ``records`` must hold whole days.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    keyed = records.where(F.col("key").isNotNull()).select("topic", day.alias("day"), "key")
+    sketches = keyed.groupBy("day", "topic").agg(F.theta_sketch_agg("key", log_entries).alias("keys"))
+    clustered(sketches, "day").write.mode("append").partitionBy("day").parquet(path)
+    return records.sparkSession.read.schema("topic string, keys binary, day date").parquet(path)
+
+
+def weekly_reach(sketches: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct keys per topic of each stored day and of the seven days that end with it, from the stored summaries alone."""
+    spread = sketches.select("topic", "keys", F.col("day").alias("active"), F.explode(F.sequence("day", F.date_add("day", 6))).alias("day"))
+    own = F.col("active") == F.col("day")
+    merged = spread.groupBy("topic", "day").agg(
+        F.theta_union_agg(F.when(own, F.col("keys")), log_entries).alias("one"), F.theta_union_agg("keys", log_entries).alias("seven"), F.max(own).alias("present")
+    )
+    return merged.where("present").select("topic", "day", F.theta_sketch_estimate("one").alias("keys_1d"), F.theta_sketch_estimate("seven").alias("keys_7d"))
+
+
+def weekly_active_keys(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct users, accounts or devices that each topic saw per day and over the past seven days, within 5 %."""
+    return weekly_reach(store_key_sketches(_records(spark, base_dir), out_dir or job_dir(spark, "weekly_active_keys")))

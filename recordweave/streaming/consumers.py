@@ -37,28 +37,6 @@ def print_lines_handler(out_dir: str):
     return handle
 
 
-def positions_handler(out_dir: str):
-    """foreachBatch handler that also records, per batch, the next position of every partition it read."""
-    lines = print_lines_handler(out_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            lines(batch, batch_id)
-            batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("position")).write.mode(
-                "overwrite"
-            ).parquet(batch_path(f"{out_dir}/positions", batch_id))
-        finally:
-            batch.unpersist()
-
-    return handle
-
-
-def committed_positions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per partition, the largest position recorded by any committed batch."""
-    return spark.read.parquet(f"{out_dir}/positions").groupBy("topic", "partition").agg(F.max("position").alias("position"))
-
-
 def _before_batch(spark: SparkSession, path: str, schema: StructType | str, batch_id: int) -> DataFrame:
     """What earlier micro-batches stored; only the first may find nothing, later ones fail if it is gone."""
     return spark.read.schema(schema).parquet(path) if batch_id else spark.createDataFrame([], schema)

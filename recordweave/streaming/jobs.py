@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recordweave.functions.text import record_line, utf8_text
 from recordweave.plans.ledger import DELIMITED_FEED
 from recordweave.plans.logs import decode_log_values
 from recordweave.sources.landed_files import file_path
+from recordweave.sources.topics import distinct_records
 from recordweave.streaming import consumers as sc
+from recordweave.streaming import positions
 from recordweave.streaming.runner import run_available
 
 RECORD_FIELDS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -39,10 +42,26 @@ def consume_lines(stream: DataFrame, group_dir: str, out_dir: str) -> DataFrame:
     return stream.sparkSession.read.parquet(f"{out_dir}/rows").select("partition", "offset", "line")
 
 
-def consume_assigned(stream: DataFrame, partitions: list[int], group_dir: str, out_dir: str) -> DataFrame:
-    """Records of the assigned partitions as lines, with the next position per partition kept per batch."""
-    run_available(stream.where(F.col("partition").isin(partitions)), group_dir, sc.positions_handler(out_dir))
-    return stream.sparkSession.read.parquet(f"{out_dir}/rows").select("partition", "offset", "line")
+def consume_assigned(stream: DataFrame, partitions: list[int], group_dir: str) -> DataFrame:
+    """Records of the assigned partitions as lines, from the group's recorded positions on.
+
+    A repeated call continues at the positions of the last one; copies of a record are delivered together.
+    """
+    def lines(records: DataFrame) -> DataFrame:
+        line = record_line("partition", utf8_text("key"), "offset", utf8_text("value"))
+        return records.select("topic", "partition", "offset", line.alias("line"))
+
+    assigned = stream.where(F.col("partition").isin(partitions))
+    return positions.consume_from_positions(assigned, group_dir, lines).select("partition", "offset", "line")
+
+
+def take_over_group(stream: DataFrame, group_dir: str) -> DataFrame:
+    """Deliver every unread record of a group once and return what each partition's positions say.
+
+    The group's positions are handed over before the first call (see :func:`recordweave.streaming.positions.hand_over`).
+    """
+    positions.consume_from_positions(stream, group_dir, distinct_records)
+    return positions.recorded_positions(stream.sparkSession, group_dir)
 
 
 def consume_min_batch(stream: DataFrame, group_dir: str, out_dir: str, threshold: int = 20) -> DataFrame:

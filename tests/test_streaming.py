@@ -142,15 +142,42 @@ def test_replayed_batch_rewrites_the_same_lines(spark, scratch):
     assert spark.read.text(f"{scratch}/text").count() == 17
 
 
-def test_assigned_partitions_commit_next_positions(spark, scratch):
-    from recordweave.streaming import jobs
-
-    src = f"{scratch}/src"
-    _records(spark, 0, 30).repartition(3).write.parquet(src)
-    lines = jobs.consume_assigned(jobs.record_stream(spark, src, SCHEMA), [0, 1], f"{scratch}/g", f"{scratch}/out")
-    assert lines.count() == 30
-    got = {r.partition: r.position for r in sc.committed_positions(spark, f"{scratch}/out").collect()}
-    assert got == {0: 29, 1: 30}
+def test_assigned_partitions_resume_at_recorded_positions(spark, scratch):
+    from recordweave.streaming import jobs, positions
+
+    src, group = f"{scratch}/src", f"{scratch}/g"
+    first = _records(spark, 0, 30)
+    first.union(first.limit(4)).repartition(3).write.parquet(src)
+    positions.hand_over(spark.createDataFrame([("t", 1, 5)], "topic string, partition int, position long"), group)
+    lines = jobs.consume_assigned(jobs.record_stream(spark, src, SCHEMA), [0, 1], group)
+    # Partition 1 starts at 5; copies of records 0 and 2 are kept.
+    assert sorted(r.offset for r in lines.collect()) == sorted([*range(0, 30, 2), *range(5, 30, 2), 0, 2])
+    _records(spark, 30, 6).write.mode("append").parquet(src)
+    # The next consumer knows only the positions: its stream reads the folder from the beginning.
+    lines = jobs.consume_assigned(jobs.record_stream(spark, src, SCHEMA), [0, 1], group)
+    assert lines.count() == 30 + 6 - 2 + 2 and lines.where("offset >= 30").count() == 6
+    got = {r.partition: (r.start_position, r.delivered, r.position) for r in positions.recorded_positions(spark, group).collect()}
+    assert got == {0: (None, 20, 35), 1: (5, 16, 36)}
+
+
+def test_a_batch_without_recorded_positions_is_delivered_again(spark, scratch):
+    import shutil
+
+    from recordweave.streaming import jobs, positions
+
+    src, group = f"{scratch}/src", f"{scratch}/g"
+    _records(spark, 0, 20).write.parquet(src)
+    positions.hand_over(spark.createDataFrame([], "topic string, partition int, position long"), group)
+    handler = positions._deliver_handler(group, "lost", lambda rows: rows)
+    for _ in range(2):  # a replayed batch rewrites the same output
+        handler(_records(spark, 0, 20), 0)
+    assert positions.delivered_rows(spark, group).count() == 20
+    # The run stops after delivery and before its positions are recorded.
+    shutil.rmtree(f"{group}/positions/run=lost")
+    report = jobs.take_over_group(jobs.record_stream(spark, src, SCHEMA), group).collect()
+    assert sorted((r.partition, r.start_position, r.delivered, r.position) for r in report) == [(0, None, 10, 19), (1, None, 10, 20)]
+    assert positions.delivered_rows(spark, group).count() == 20
+    assert sum(r.delivered for r in jobs.take_over_group(jobs.record_stream(spark, src, SCHEMA), group).collect()) == 20
 
 
 def test_continuous_consumer_commits_while_running(spark, scratch):
