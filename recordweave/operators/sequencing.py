@@ -12,7 +12,7 @@ a small per-range table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,6 +119,32 @@ def rank_within(
     )
 
 
+def running_totals_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    totals: Mapping[str, Column],
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    small_groups: bool = False,
+) -> DataFrame:
+    """Add the sum of each column of ``totals`` over the group's rows with a smaller ``order_col`` (0 without any).
+
+    ``order_col`` holds whole numbers without nulls; rows that share one do not count for each other.
+    """
+    group_cols, names = list(group_cols), list(totals)
+    tagged = range_buckets(df.withColumns({f"_v_{name}": value.cast("long") for name, value in totals.items()}), group_cols, order_col, rows_per_range, small_groups)
+    sums = tagged.groupBy(*group_cols, "_bucket").agg(*[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in names])
+    ranges_before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(*group_cols, "_bucket", *[F.sum(f"_s_{name}").over(ranges_before).alias(f"_c_{name}") for name in names])
+    if small_groups:
+        carried = F.broadcast(carried)
+    smaller = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumns({f"_l_{name}": F.sum(f"_v_{name}").over(smaller) for name in names})
+    both = {name: F.coalesce(F.col(f"_l_{name}"), F.lit(0)) + F.coalesce(F.col(f"_c_{name}"), F.lit(0)) for name in names}
+    helpers = [f"_{kind}_{name}" for kind in "vlc" for name in names]
+    return join_null_safe(local, carried, [*group_cols, "_bucket"]).withColumns(both).drop("_bucket", *helpers)
+
+
 def running_max_before(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.operators import cells as cellops
@@ -84,3 +84,21 @@ def bulk_load_regions(spark: SparkSession, base_dir: str, r: int = 8, out_dir: s
     cells = materialize(puts.select("row_key", "family", "qualifier", "version", "value").distinct(), f"{target}/cells")
     stores = regionops.write_stores(regionops.with_region(cells, r), f"{target}/stores")
     return regionops.region_report(stores, FAMILIES)
+
+
+def profile_changes(
+    spark: SparkSession, base_dir: str, since: str = "2026-09-23 00:00:00+00:00", until: str = "2026-09-30 00:00:00+00:00", out_dir: str | None = None
+) -> DataFrame:
+    """Cells of the wide table whose value at ``until`` is not the one they had at ``since``, written for a downstream copy.
+
+    A cell's value is that of its newest write up to a time; of equally new ones a profile's wins, then the greatest text.
+    """
+    puts = read_table(spark, base_dir, "cell_puts").where(F.col("family").isin(FAMILIES) & F.col("value").isNotNull())
+    writes = to_cells(spark, base_dir).withColumn("profile", F.lit(True)).unionByName(puts.withColumn("profile", F.lit(False)))
+
+    def at(time: str) -> Column:
+        known = F.col("version") <= F.unix_millis(F.lit(time).cast("timestamp"))
+        return F.max(F.when(known, F.struct("version", "profile", "value")))["value"]
+
+    values = writes.groupBy("row_key", "family", "qualifier").agg(at(since).alias("old_value"), at(until).alias("new_value"))
+    return materialize(values.where(~F.col("old_value").eqNullSafe(F.col("new_value"))), out_dir or job_dir(spark, "profile_changes"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordweave.functions.text import utf8_text
 from recordweave.operators import consumers, growth
 from recordweave.operators.merge import bucket_count, merge_into_bucketed
+from recordweave.operators.sequencing import DEFAULT_ROWS_PER_RANGE, running_max_before, running_totals_before
 from recordweave.session import job_dir, materialize, read_table, table_bytes, table_name
 from recordweave.sources.formats import clustered
 from recordweave.sources.topics import distinct_records, read_topic
@@ -126,18 +127,10 @@ def commit_resets(spark: SparkSession, base_dir: str) -> DataFrame:
     committed_offset; ``previous_high`` is the highest earlier committed offset.
     """
     commits = _commits(spark, base_dir).select("group_id", "topic", "partition", "commit_ts", "committed_offset").distinct()
-    from pyspark.sql import Window
-
-    w = (
-        Window.partitionBy("group_id", "topic", "partition")
-        .orderBy("commit_ts", "committed_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        commits.withColumn("previous_high", F.max("committed_offset").over(w))
-        .where(F.col("committed_offset") < F.col("previous_high"))
-        .select("group_id", "topic", "partition", "commit_ts", "committed_offset", "previous_high")
-    )
+    ordered = commits.withColumn("_at", F.struct("commit_ts", "committed_offset"))
+    seen = running_max_before(ordered, ["group_id", "topic", "partition"], "_at", "committed_offset", "previous_high")
+    found = seen.where(F.col("committed_offset") < F.col("previous_high"))
+    return found.select("group_id", "topic", "partition", "commit_ts", "committed_offset", "previous_high")
 
 
 COMMIT_RESETS_SQL = """
@@ -160,3 +153,37 @@ def grow_topic(spark: SparkSession, base_dir: str, topic: str = "web-clicks", n:
     positions = consumers.group_positions(_commits(spark, base_dir).where(F.col("topic") == topic)).select("group_id", "partition", "position")
     carried = growth.carry_positions(written.select("partition", "offset", "old_partition", "old_offset"), positions, n)
     return materialize(carried, f"{target}/positions")
+
+
+def trim_topics(spark: SparkSession, base_dir: str, max_age: str = "7 days", max_bytes: int = 20_000, out_dir: str | None = None, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Trim every topic partition to an age and a size, oldest offsets first, and name the groups that lose unread records.
+
+    A partition starts at its first record that is at most ``max_age`` older than the latest record of all and has no more
+    than ``max_bytes`` of keys and values from it on. The trimmed topics are written under ``out_dir``.
+    """
+    place = ["topic", "partition"]
+    records = distinct_records(_records(spark, base_dir))
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    sizes = materialize(records.select(*place, "offset", "timestamp", size.cast("long").alias("size")), job_dir(spark, "record_sizes"))
+    # A few numbers per partition of the topics.
+    whole = F.broadcast(sizes.groupBy(*place).agg(F.sum("size").alias("all_bytes"), F.count(F.lit(1)).alias("records"), (F.max("offset") + 1).alias("end")))
+    before = running_totals_before(sizes, place, "offset", {"bytes_before": F.col("size"), "records_before": F.lit(1)}, rows_per_range, small_groups=True)
+    oldest = sizes.agg(F.max("timestamp") - F.expr(f"INTERVAL {max_age}")).scalar()
+    fits = (F.col("timestamp") >= oldest) & (F.col("all_bytes") - F.col("bytes_before") <= max_bytes)
+    first = F.min(F.when(fits, F.struct("offset", "records_before", "bytes_before"))).alias("first")
+    starts = before.join(whole, place).groupBy(*place).agg(first, *[F.first(name).alias(name) for name in ("all_bytes", "records", "end")])
+    removed, last_removed = F.coalesce("first.records_before", "records"), F.max(F.when(F.col("offset") < F.col("start_offset"), F.col("offset")))
+    starts = materialize(
+        starts.select(
+            *place, F.coalesce("first.offset", "end").alias("start_offset"), (F.col("records") - removed).alias("kept"), removed.alias("removed"),
+            F.coalesce("first.bytes_before", "all_bytes").alias("removed_bytes"),
+        ),
+        job_dir(spark, "topic_starts"),
+    )
+    kept = records.join(F.broadcast(starts.select(*place, "start_offset")), place).where(F.col("offset") >= F.col("start_offset"))
+    clustered(kept.drop("start_offset"), *place).write.mode("errorifexists").partitionBy(*place).parquet(out_dir or job_dir(spark, "trim_topics"))
+
+    ends = sizes.join(F.broadcast(starts.select(*place, "start_offset")), place).groupBy(*place).agg(last_removed.alias("last_removed"))
+    losing = consumers.group_positions(_commits(spark, base_dir)).join(ends, place).where(F.col("position") <= F.col("last_removed"))
+    losing = losing.groupBy(*place).agg(F.array_sort(F.collect_set("group_id")).alias("losing_groups"))
+    return starts.join(losing, place, "left").withColumn("losing_groups", F.coalesce("losing_groups", F.array().cast("array<string>")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordweave.functions.text import utf8_text
 from recordweave.operators import timelines
 from recordweave.operators.folds import FOLD_ROWS
-from recordweave.operators.sequencing import DEFAULT_ROWS_PER_RANGE
+from recordweave.operators.sequencing import DEFAULT_ROWS_PER_RANGE, running_max_before, running_totals_before
 from recordweave.session import job_dir, materialize, read_table
 from recordweave.sources.topics import distinct_records, read_topic
 
@@ -52,3 +52,36 @@ def request_traces(spark: SparkSession, base_dir: str, rows_per_range: int = DEF
     """Each request's way through the services, its duration and its first error, from the log entries that share its id."""
     entries = read_table(spark, base_dir, "app_logs").where(F.col("log_id") != "")
     return timelines.request_traces(entries, rows_per_range)
+
+
+def payment_history_features(spark: SparkSession, base_dir: str, days: int = 7, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """For every payment what was known about its account just before it: earlier payments of the last ``days`` days.
+
+    What happened within the window is the running total up to the payment less the total up to the window's
+    start. Each payment therefore asks for totals at two times, and no window is ever gathered.
+    """
+    value, window = utf8_text("value"), days * 86_400_000_000
+    text = lambda name: F.get_json_object(value, f"$.{name}")
+    records = read_topic(read_table(spark, base_dir, "topic_records"), "payments").select(
+        "topic", "partition", "offset", "key", F.unix_micros("timestamp").alias("at"),
+        F.coalesce(text("amount_cents").try_cast("long"), F.lit(0)).alias("cents"),
+        F.upper(F.regexp_replace(text("currency"), r"^\s+|\s+$", "")).alias("currency"),
+        F.coalesce(text("status") == "declined", F.lit(False)).alias("was_declined"),
+    )
+    payments = materialize(distinct_records(records).drop("topic"), job_dir(spark, "payments"))
+    keyed = payments.where(F.col("key").isNotNull())
+    asked = keyed.withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumn("time", F.col("at") - F.when(F.col("sign") < 0, window).otherwise(0))
+    is_payment = F.col("sign") > 0
+
+    def within(groups: list[str], totals: dict) -> DataFrame:
+        counted = {name: F.when(is_payment, total).otherwise(0) for name, total in totals.items()}
+        sums = running_totals_before(asked, groups, "time", counted, rows_per_range)
+        return sums.groupBy("partition", "offset").agg(*[F.sum(F.col(name) * F.col("sign")).alias(name) for name in totals])
+
+    counts = within(["key"], {"earlier": F.lit(1), "declined": F.col("was_declined").cast("int")})
+    amounts = within(["key", "currency"], {"earlier_cents": F.col("cents")})
+    # Payments at one time do not precede each other, so the latest time before is sought among distinct times.
+    times = running_max_before(keyed.select("key", "at").distinct(), ["key"], "at", "at", "last_at", rows_per_range)
+    found = payments.join(counts, ["partition", "offset"], "left").join(amounts, ["partition", "offset"], "left").join(times, ["key", "at"], "left")
+    since = F.when(F.col("earlier") > 0, F.col("at") - F.col("last_at"))
+    return found.select("partition", "offset", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("earlier", "declined", "earlier_cents")], since.alias("since_last_us"))

@@ -102,11 +102,11 @@ SELECT l_orderkey, max(s) AS best FROM reach GROUP BY l_orderkey
 
 def recent_distinct_items(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Per web-click user, the ``k`` most recently used distinct items, newest first."""
-    rows = (
+    # Copies of a record leave the last use of an item as it is.
+    uses = (
         read_table(spark, base_dir, "topic_records")
         .where(F.col("topic") == "web-clicks")
         .select(
-            "topic",
             "partition",
             "offset",
             "timestamp",
@@ -114,5 +114,4 @@ def recent_distinct_items(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
             F.get_json_object(utf8_text("value"), "$.k").alias("item"),
         )
     )
-    items = distinct_records(rows).where(F.col("item").isNotNull()).select("key", "item", "timestamp", "partition", "offset")
-    return folds.recent_distinct(items, ["key"], "item", ["timestamp", "partition", "offset"], k)
+    return folds.recent_distinct(uses.where(F.col("item").isNotNull()), ["key"], "item", ["timestamp", "partition", "offset"], k)

@@ -124,10 +124,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def verify_same_rows(written: DataFrame, expected: DataFrame, what: str) -> None:
-    """Raise unless ``written`` and ``expected`` hold the same rows as multisets."""
-    extra = written.exceptAll(expected).limit(1).count()
-    lost = expected.exceptAll(written).limit(1).count()
-    if extra or lost:
+    """Raise unless the number of rows and the sum of their hashes agree; neither side is shuffled."""
+    def fingerprint(df: DataFrame):
+        return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*expected.columns).cast("decimal(38,0)"))).first()
+
+    if fingerprint(written) != fingerprint(expected):
         raise RuntimeError(f"{what}: rows read back differ from the rows written")
 
 
@@ -138,5 +139,5 @@ def write_flagged(df: DataFrame, quarantined: Column, out_dir: str) -> DataFrame
     (the ``quarantined=true`` folder). Returns all rows read back with the flag.
     """
     flagged = df.withColumn("quarantined", F.coalesce(quarantined, F.lit(False)))
-    flagged.write.mode("errorifexists").partitionBy("quarantined").parquet(out_dir)
+    clustered(flagged, "quarantined").write.mode("errorifexists").partitionBy("quarantined").parquet(out_dir)
     return df.sparkSession.read.schema(flagged.schema).parquet(out_dir)
