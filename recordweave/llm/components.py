@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from recordweave.session import job_dir, materialize
 
 
-def _towards_least(pairs: DataFrame) -> DataFrame:
-    """For pairs ``a, b``, every ``b`` with the least node among ``a`` and all its partners."""
-    least = pairs.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return pairs.join(least, "a")
+# Nodes whose pairs are not gathered in one task, at most; the others have a smaller share of all pairs each.
+HOT_NODES = 10_000
+
+
+def _towards_least(pairs: DataFrame, size: int) -> DataFrame:
+    """For about ``size`` pairs ``a, b``, every ``b`` with the least node among ``a`` and all its partners."""
+    least = pairs.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("partners"))
+    least = least.select("a", F.least("a", "least").alias("least"), (F.col("partners") > max(1000, 2 * size // HOT_NODES)).alias("hot"))
+    hot = F.broadcast(least.where("hot").drop("hot"))
+    others = pairs.join(hot, "a", "left_anti").join(least.where("not hot").drop("hot"), "a")
+    return pairs.join(hot, "a").unionByName(others)
 
 
 def component_ids(links: DataFrame) -> DataFrame:
@@ -31,7 +38,7 @@ def component_ids(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
         before = state
         both = links.union(links.select("b", "a"))
-        higher = _towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        lower = _towards_least(higher.distinct())
+        higher = _towards_least(both, 2 * state[0]).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        lower = _towards_least(higher.distinct(), 2 * state[0])
         lower = lower.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(lower.select("a", "least"))
         links = materialize(lower.distinct(), job_dir(spark, "links"))

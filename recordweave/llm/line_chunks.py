@@ -3,7 +3,8 @@
 A passage is one line of 50 words or more, or several lines of 15 words together. From
 each line the shortest passage that starts there and the shortest that ends there are
 chunks. They overlap and depend on nothing outside them, so together they cover a
-repeated passage from its first line to its last, wherever it stands. Chunks whose hash
+repeated passage from its first line to its last, wherever it stands. A hash that rolls over
+the hashes of the lines tells the chunks apart. Those whose hash
 occurs more than once are compared byte by byte; the first occurrence by document id
 stays and the lines of the others are removed.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,7 +24,10 @@ from recordweave.session import job_dir, materialize
 
 LONG_LINE = 50
 LEAST_WORDS = 15
-BROADCAST_ROWS = 500_000
+
+_ONE = np.ones(1, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def line_chunks(text: bytes | None) -> list[tuple[int, int]]:
@@ -45,40 +50,68 @@ def line_chunks(text: bytes | None) -> list[tuple[int, int]]:
     return chunks
 
 
-def _hash(chunk: bytes) -> int:
-    return xxhash.xxh64_intdigest(chunk) - (1 << 63)
+def chunk_hashes(lines: list[bytes], chunks: list[tuple[int, int]]) -> list[int]:
+    """A rolling hash over the hashes of each chunk's lines, whatever comes before it in the text."""
+    hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64)
+    rise, fall = (np.cumprod(np.concatenate((_ONE, np.full(len(lines), x, np.uint64)))) for x in (_BASE, _INVERSE))
+    before = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * rise[:-1])))
+    first, end = np.array(chunks, np.int64).reshape(-1, 2).T
+    return ((before[end] - before[first]) * fall[first]).view(np.int64).tolist()
 
 
-def _chunk_rows(docs: DataFrame, with_text: bool) -> DataFrame:
-    """``doc_id, line, end, hash`` of each chunk, with its bytes if asked for."""
+def _placed_chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id, line, end, hash`` of each chunk of the documents that have an id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()][: 5 if with_text else 4]
         for ids, texts in id_text_pieces(batches, rows=256):
-            columns = [[] for _ in kinds]
+            rows = []
             for doc_id, text in zip(ids.to_pylist(), texts):
-                lines = text.split(b"\n") if text else []
-                for first, end in line_chunks(text) if doc_id is not None else []:
-                    chunk = b"\n".join(lines[first:end])
-                    for column, value in zip(columns, (doc_id, first, end, _hash(chunk), chunk)):
-                        column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(*x) for x in zip(columns, kinds)], names=["doc_id", "line", "end", "hash", "chunk"][: len(kinds)])
+                if text and doc_id is not None and (chunks := line_chunks(text)):
+                    rows += [(doc_id, *chunk, key) for chunk, key in zip(chunks, chunk_hashes(text.split(b"\n"), chunks))]
+            columns = zip(*rows) if rows else [()] * 4
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(*x) for x in zip(columns, kinds)], names=["doc_id", "line", "end", "hash"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id bigint, line int, end int, hash bigint")
+
+
+def _with_bytes(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id, line, end, hash, chunk`` of the given places alone, with the bytes that stand there."""
+    wanted = places.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set(F.struct("line", "end", "hash")).alias("chunks"))
+    wanted = materialize(wanted, job_dir(docs.sparkSession, "wanted_chunks"))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("end", pa.int32()), ("hash", pa.int64()), ("chunk", pa.binary())])
+        for batch in batches:
+            for k in range(0, len(batch), 64):
+                rows = []
+                for doc_id, text, chunks in zip(*(column.to_pylist() for column in batch.slice(k, 64).columns)):
+                    lines = text.encode().split(b"\n")
+                    rows += [{"doc_id": doc_id, **chunk, "chunk": b"\n".join(lines[chunk["line"] : chunk["end"]])} for chunk in _standing(lines, chunks)]
+                yield pa.RecordBatch.from_pylist(rows, kinds)
+
+    rows = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(wanted, F.col("doc_id") == F.col("of"))
+    return rows.select("doc_id", "text", "chunks").mapInArrow(fetch, "doc_id bigint, line int, end int, hash bigint, chunk binary")
+
 
-    kinds = "doc_id bigint, line int, end int, hash bigint" + (", chunk binary" if with_text else "")
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, kinds)
+def _standing(lines: list[bytes], chunks: list[dict]) -> list[dict]:
+    """Those of ``chunks`` that the text holds; under a repeated id they may be another text's."""
+    inside = [chunk for chunk in chunks if chunk["end"] <= len(lines)]
+    return [chunk for chunk, key in zip(inside, chunk_hashes(lines, [(x["line"], x["end"]) for x in inside])) if key == chunk["hash"]]
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id, line, end, hash, keep`` of every chunk that repeats the bytes of an earlier one.
 
     Lines before ``keep`` belong to the first occurrence, where that overlaps the chunk.
-    Chunks with one hash but different bytes are left alone.
+    Chunks with one hash but different bytes are left alone. Only chunks whose hash repeats are read for
+    comparison.
     """
     spark = docs.sparkSession
-    places = materialize(_chunk_rows(docs, with_text=False), job_dir(spark, "line_chunks"))
-    hashes = materialize(places.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"), job_dir(spark, "repeated_hashes"))
-    wanted = F.broadcast(hashes) if hashes.count() <= BROADCAST_ROWS else hashes
-    same = _chunk_rows(docs, with_text=True).join(wanted, "hash").groupBy("hash", "chunk").agg(F.min(F.struct("doc_id", "line", "end")).alias("first"))
+    places = materialize(_placed_chunks(docs), job_dir(spark, "line_chunks"))
+    hashes = places.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    places = materialize(places.join(hashes, "hash"), job_dir(spark, "repeated_hashes"))
+    same = _with_bytes(docs, places).groupBy("hash", "chunk").agg(F.min(F.struct("doc_id", "line", "end")).alias("first"))
     same = same.groupBy("hash").agg(F.count("*").alias("texts"), F.min("first").alias("first")).where("texts = 1").select("hash", "first")
     found = places.join(materialize(same, job_dir(spark, "first_chunks")), "hash").where(F.struct("doc_id", "line", "end") != F.col("first"))
     return found.select("doc_id", "line", "end", "hash", F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.end")).otherwise(0).alias("keep"))
@@ -104,9 +137,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
                     lines, words = set(), 0
                     if chunks and text is not None:
                         split = text.encode().split(b"\n")
-                        for chunk in chunks:
-                            if _hash(b"\n".join(split[chunk["line"] : chunk["end"]])) == chunk["hash"]:
-                                lines.update(range(max(chunk["line"], chunk["keep"]), chunk["end"]))
+                        for chunk in _standing(split, chunks):
+                            lines.update(range(max(chunk["line"], chunk["keep"]), chunk["end"]))
                         words = sum(len(split[i].split()) for i in lines)
                         text = b"\n".join(line for i, line in enumerate(split) if i not in lines).decode()
                     rows.append({"doc_id": doc_id, "removed_lines": len(lines), "removed_words": words, "text": text})

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordweave.llm.components import component_ids
-from recordweave.llm.texts import blank_separated_words, id_text_pieces, sorted_groups
+from recordweave.llm.texts import blank_separated_words, id_text_pieces, row_key, sorted_groups
 from recordweave.session import job_dir, materialize
 
 CHUNKS, CHUNK = 8, 5
@@ -206,7 +206,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     store = lambda df, name: materialize(df, job_dir(spark, name))
     signed = store(signed_documents(docs, width), "signatures")
     sets = store(signed.where("n_shingles > 0 and doc_id is not null").groupBy("mark", "check").agg(F.min("doc_id").alias("node")), "shingle_sets")
-    nodes = signed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Of several texts under one id the one with the least mark is compared.
+    nodes = signed.where("n_shingles > 0").join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    nodes = nodes.groupBy("doc_id").agg(F.min_by(F.struct("n_shingles", "signature", "keys"), F.struct("mark", "check")).alias("first")).select("doc_id", "first.*")
     nodes = store(nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "signature", "keys"), "shingle_set_keys")
 
     keys = nodes.select("node", F.explode("keys").alias("key"))
@@ -225,7 +227,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those that are near duplicates of a kept document."""
-    dropped = near_duplicates(docs, width, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped"))
-    dropped = materialize(dropped, job_dir(docs.sparkSession, "dropped_documents"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    """The rows of ``docs`` with one row of each group of near duplicates.
+
+    Rows are told apart by id and text together, so null ids and ids with several texts do no harm, and of
+    equal rows one stays. A hash decides which row of a group that is. Texts without words stay.
+    """
+    spark, key = docs.sparkSession, row_key(docs)
+    store = lambda df, name: materialize(df, job_dir(spark, name))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), width, percent)
+    dropped = store(found.where(~F.col("kept")).select("doc_id").distinct(), "dropped_documents")
+    repeated = store(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_documents")
+    kept = docs.join(dropped, key == dropped["doc_id"], "left_anti")
+    once = kept.join(repeated, key == repeated["doc_id"], "left_anti")
+    return once.unionByName(kept.join(repeated, key == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"]))

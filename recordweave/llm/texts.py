@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ALPHANUMERIC = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in _LOWER)
@@ -21,6 +23,11 @@ def alphanumeric_words(text: bytes | None) -> list[bytes]:
     return text.translate(_ALPHANUMERIC).split() if text else []
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A number that tells rows with another ``doc_id`` or ``text`` apart, also where ids are null or repeated."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def id_text_pieces(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
     """Ids and UTF-8 texts of batches with ``id, text`` columns, a few hundred rows at a time."""
     for batch in batches:

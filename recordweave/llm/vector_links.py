@@ -52,7 +52,8 @@ def lattice_keys(vectors: np.ndarray) -> np.ndarray:
     keys = []
     for table in range(TABLES):
         axes = rng.normal(size=(size, 16))
-        axes *= SCALE * np.sqrt(8 / (axes**2).sum(axis=0))
+        # Longer vectors of length 1 have smaller parts.
+        axes *= SCALE * np.sqrt(size / 8 / (axes**2).sum(axis=0))
         placed = vectors @ axes
         points = [lattice_point(placed[:, :8]), lattice_point(placed[:, 8:])]
         off = [placed[:, :8] - points[0], placed[:, 8:] - points[1]]

@@ -162,3 +162,25 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
         monkeypatch.setattr(vector_links, "BUCKET_PART", part)
         assert {tuple(row) for row in vector_links.vector_links(frame).collect()} == expected
     assert vector_links.vector_links(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [64, 384, 768])
+def test_vectors_of_any_length_are_found_by_few_keys(size):
+    rng = np.random.default_rng(size)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    ours, noise = unit(rng.normal(size=(2000, size))), rng.normal(size=(2000, size))
+    noise = unit(noise - (noise * ours).sum(axis=1, keepdims=True) * ours)
+    theirs = 0.98 * ours + np.sqrt(1 - 0.98**2) * noise
+    keys, near = vector_links.lattice_keys(ours), vector_links.lattice_keys(theirs)
+    assert (keys[:, :, None] == near[:, None, :]).any(axis=(1, 2)).mean() > 0.97
+    unrelated = np.roll(keys, 1, axis=0)
+    assert (keys[:, :, None] == unrelated[:, None, :]).any(axis=(1, 2)).mean() < 0.005
+
+
+def test_groups_around_one_node_are_joined(spark):
+    from recordweave.llm.components import component_ids
+
+    # One node has 3,000 partners, which is more than are gathered by key; a chain follows.
+    links = [(0, i) for i in range(1, 3001)] + [(i, i + 1) for i in range(5000, 5040)] + [(7, 7), (3000, 4000)]
+    found = {row.node: row.component for row in component_ids(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    assert found == {i: 0 for i in [*range(3001), 4000]} | {i: 5000 for i in range(5000, 5041)}
