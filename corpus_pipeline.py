@@ -8,29 +8,32 @@ lost executor never repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordweave.llm import decontamination, mixing, near_duplicates, packed_ids, quality
 from recordweave.llm.jobs import tokenizer_file
+from recordweave.llm.texts import row_key
 from recordweave.session import job_dir, materialize, read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that rules learnt from the labelled ones accept."""
+    """Documents that rules learnt from the labelled ones accept; each row is judged by its own text."""
     return quality.accepted_documents(docs, read_table(spark, base_dir, "labels"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group alike by 80 % of their five-word shingles."""
+    """One document of each group alike by 80 % of their five-word shingles; of equal rows one stays."""
     return near_duplicates.drop_near_duplicates(docs, width=5, percent=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in passages of the benchmark."""
-    marked = decontamination.contamination(docs, read_table(spark, base_dir, "benchmark"))
-    found = marked.where("contaminated").select(F.col("doc_id").alias("found"))
-    found = materialize(found, job_dir(spark, "contaminated_documents"))
-    return docs.join(found, F.col("doc_id") == F.col("found"), "left_anti")
+    """Documents of which less than a twentieth stands in passages of the benchmark.
+
+    Rows are told apart by id and text together, so null and repeated ids are judged by their own text.
+    """
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    marked = decontamination.contamination(keyed, read_table(spark, base_dir, "benchmark"))
+    found = materialize(marked.where("contaminated").select("doc_id").distinct(), job_dir(spark, "contaminated_documents"))
+    return docs.join(found, row_key(docs) == found["doc_id"], "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
