@@ -15,7 +15,7 @@ HOT_NODES = 10_000
 def _towards_least(pairs: DataFrame, size: int) -> DataFrame:
     """For about ``size`` pairs ``a, b``, every ``b`` with the least node among ``a`` and all its partners."""
     least = pairs.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("partners"))
-    least = least.select("a", F.least("a", "least").alias("least"), (F.col("partners") > max(1000, 2 * size // HOT_NODES)).alias("hot"))
+    least = least.select("a", F.least("a", "least").alias("least"), (F.col("partners") > max(100, 2 * size // HOT_NODES)).alias("hot"))
     hot = F.broadcast(least.where("hot").drop("hot"))
     others = pairs.join(hot, "a", "left_anti").join(least.where("not hot").drop("hot"), "a")
     return pairs.join(hot, "a").unionByName(others)
