@@ -9,9 +9,13 @@ from recordweave.session import job_dir, materialize
 
 
 def _towards_least(pairs: DataFrame) -> DataFrame:
-    """For pairs ``a, b``, every ``b`` with the least node among ``a`` and all its partners."""
+    """For pairs ``a, b``, every ``b`` with the least node among ``a`` and all its partners.
+
+    The least nodes are written first. Spark then sends them to the pairs if they are few, and
+    else joins two plain shuffles, of which it splits a node with very many pairs over tasks.
+    """
     least = pairs.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return pairs.join(least, "a")
+    return pairs.join(materialize(least, job_dir(pairs.sparkSession, "least_nodes")), "a")
 
 
 def component_ids(links: DataFrame) -> DataFrame:
@@ -32,6 +36,6 @@ def component_ids(links: DataFrame) -> DataFrame:
         before = state
         both = links.union(links.select("b", "a"))
         higher = _towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        lower = _towards_least(higher.distinct())
+        lower = _towards_least(materialize(higher.distinct(), job_dir(spark, "higher_links")))
         lower = lower.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(lower.select("a", "least"))
         links = materialize(lower.distinct(), job_dir(spark, "links"))
