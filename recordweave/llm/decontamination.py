@@ -10,10 +10,11 @@ the end of the document are passed over, and the rest are compared word by word.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count, repeat
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,71 +23,137 @@ from pyspark.sql import functions as F
 from recordweave.llm.texts import alphanumeric_words, id_text_pieces
 
 WINDOW = 13
-PASS_BYTES = 8 << 20
+PASS_BYTES = 16 << 20
+SLICE = 100_000
 MARKS = "doc_id bigint, digest binary, n_words bigint, spans array<struct<first:bigint,last:bigint>>, items array<string>"
 
 
-def item_windows(items: list[tuple[str | None, bytes | None]]) -> dict[tuple[bytes, ...], set[str]]:
-    """Every window of 13 words, or a shorter item as a whole, with the ids of its items."""
-    windows = defaultdict(set)
-    for item_id, text in items:
-        words = alphanumeric_words(text)
-        for i in range(max(1, len(words) - WINDOW + 1) if words else 0):
-            windows[tuple(words[i : i + WINDOW])].add(item_id)
-    return dict(windows)
-
-
-def word_uses(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
-    """How often all documents use each word of a bounded vocabulary."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = Counter()
+def _numbered(words: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+    """The number of each word, -1 for words that the benchmark does not use."""
+    return np.fromiter(map(numbers.get, words, repeat(-1)), np.int32, len(words))
+
+
+def _places(start: np.ndarray, length: np.ndarray) -> Iterator[np.ndarray]:
+    """The place of the first, second, ... word of windows; short windows repeat their last one."""
+    for k in range(WINDOW):
+        yield start + np.minimum(k, length - 1)
+
+
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``first, first + 1, ...`` of each range, one range after the other."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+class PassageIndex:
+    """The windows of benchmark items in flat arrays, some 30 bytes for each word of the items."""
+
+    def __init__(self, items: list[tuple[str | None, bytes | None]]):
+        self.numbers, texts = {}, []
+        for _, text in items:
+            words = alphanumeric_words(text)
+            texts.append(np.fromiter((self.numbers.setdefault(word, len(self.numbers)) for word in words), np.int32, len(words)))
+        self.ids = [item_id for item_id, _ in items]
+        self.words = np.concatenate([*texts, np.zeros(0, np.int32)])
+        sizes = np.array([len(text) for text in texts], np.int64)
+        windows = np.where(sizes > 0, np.maximum(1, sizes - WINDOW + 1), 0)
+        start = _ranges(np.cumsum(sizes) - sizes, windows).astype(np.int32)
+        length = np.repeat(np.minimum(sizes, WINDOW), windows).astype(np.int8)
+        item = np.repeat(np.arange(len(items), dtype=np.int32), windows)
+        for self.seed in count(1):
+            marks = self._marks(self.words, start, length)
+            order = np.argsort(marks, kind="stable")
+            self.marks, first, which = np.unique(marks[order], return_index=True, return_inverse=True)
+            self.start, self.length = start[order][first], length[order][first]
+            # Windows of one mark must be the same words; another seed parts those that are not.
+            if self._same(self.words, start[order], length[order], which).all():
+                break
+        self.items, self.items_from = item[order], np.append(first, len(order)).astype(np.int32)
+
+    def _marks(self, words: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        mark = length.astype(np.uint64) + np.uint64(self.seed << 8)
+        for place in _places(start, length):
+            mark = (mark ^ words[place].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            mark ^= mark >> np.uint64(32)
+        return mark
+
+    def _same(self, words: np.ndarray, start: np.ndarray, length: np.ndarray, window: np.ndarray) -> np.ndarray:
+        """Whether the words from ``start`` on are those of the given window."""
+        same = length == self.length[window]
+        for place, own in zip(_places(start, length), _places(self.start[window], np.minimum(length, self.length[window]))):
+            same &= words[place] == self.words[own]
+        return same
+
+    def rank(self, uses: np.ndarray) -> None:
+        """Keep for each word the places and lengths of the windows in which it is the rarest."""
+        rank = np.empty(len(uses), np.int32)
+        rank[np.argsort(uses, kind="stable")] = np.arange(len(uses))
+        least, before = np.full(len(self.start), len(uses), np.int32), np.zeros(len(self.start), np.int64)
+        for k, place in enumerate(_places(self.start, self.length)):
+            rarer = rank[self.words[place]] < least
+            least[rarer], before[rarer] = rank[self.words[place[rarer]]], k
+        rarest = self.words[self.start + before].astype(np.int64)
+        keys = np.unique((rarest << 8) | (before << 4) | self.length)
+        self.before, self.long = (keys >> 4 & 15).astype(np.int8), (keys & 15).astype(np.int8)
+        self.places_from = np.searchsorted(keys >> 8, np.arange(len(uses) + 1)).astype(np.int32)
+
+    def search(self, words: list[bytes]) -> tuple[list[dict], list[str]]:
+        """The merged spans of words inside windows, and the ids of the items that have these windows."""
+        text = _numbered(words, self.numbers)
+        known, found = np.flatnonzero(text >= 0), []
+        for k in range(0, len(known), SLICE):
+            at = known[k : k + SLICE]
+            size = self.places_from[text[at] + 1] - self.places_from[text[at]]
+            which = _ranges(self.places_from[text[at]], size)
+            start, length = np.repeat(at, size) - self.before[which], self.long[which]
+            inside = (start >= 0) & (start + length <= len(text))
+            start, length = start[inside], length[inside]
+            if not len(start):
+                continue
+            marks = self._marks(text, start, length)
+            window = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
+            hit = np.flatnonzero(self.marks[window] == marks)
+            if not len(hit):
+                continue
+            hit = hit[self._same(text, start[hit], length[hit], window[hit])]
+            found.append(np.stack([start[hit], start[hit] + length[hit], window[hit]]))
+        start, last, window = np.concatenate(found, axis=1).astype(np.int64) if found else np.zeros((3, 0), np.int64)
+        if not len(start):
+            return [], []
+        order = np.argsort(start, kind="stable")
+        start, last = start[order], np.maximum.accumulate(last[order])
+        new = np.flatnonzero(np.append(True, start[1:] > last[:-1]))
+        ends = last[np.append(new[1:], len(last)) - 1]
+        window = np.unique(window)
+        items = np.unique(self.items[_ranges(self.items_from[window], self.items_from[window + 1] - self.items_from[window])])
+        spans = [{"first": first, "last": end} for first, end in zip(start[new].tolist(), ends.tolist())]
+        return spans, list({self.ids[item] for item in items} - {None})
+
+
+def word_uses(docs: DataFrame, numbers: dict[bytes, int]) -> np.ndarray:
+    """How often all documents use each of the numbered words."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(len(numbers) + 1, np.int64)
         for _, texts in id_text_pieces(batches):
             for text in texts:
-                uses.update(filter(vocabulary.__contains__, alphanumeric_words(text)))
-        yield pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.binary()), pa.array(uses.values(), pa.int64())], names=["word", "uses"])
+                np.add.at(uses, _numbered(alphanumeric_words(text), numbers), 1)
+        used = np.flatnonzero(uses[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(uses[used])], names=["word", "uses"])
 
-    counted = docs.select("doc_id", "text").mapInArrow(count, "word binary, uses bigint")
-    return {bytes(row.word): row.uses for row in counted.groupBy("word").agg(F.sum("uses").alias("uses")).collect()}
+    counted = docs.select("doc_id", "text").mapInArrow(tally, "word bigint, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses")).toPandas()
+    uses = np.zeros(len(numbers), np.int64)
+    uses[counted["word"].to_numpy(np.int64)] = counted["uses"]
+    return uses
 
 
-def rarest_words(windows: dict, uses: dict[bytes, int]) -> dict[bytes, list[tuple[int, int]]]:
-    """The rarest word of each window, with its places in windows and those windows' lengths."""
-    places = defaultdict(set)
-    for window in windows:
-        word = min(window, key=lambda w: (uses.get(w, 0), w))
-        places[word].add((window.index(word), len(window)))
-    return {word: sorted(found) for word, found in places.items()}
-
-
-def _marks(docs: DataFrame, windows: dict, rarest: dict) -> DataFrame:
+def _marks(docs: DataFrame, index: PassageIndex) -> DataFrame:
     """Per row a digest of its text, its words, the merged spans of words inside windows, and the items found."""
 
-    def mark(words: list[bytes]) -> tuple[list[dict], list[str]]:
-        starts, items = {}, set()
-        if not rarest.keys().isdisjoint(words):
-            for i, word in enumerate(words):
-                for before, length in rarest.get(word, ()):
-                    start = i - before
-                    if start >= 0 and start + length <= len(words):
-                        found = windows.get(tuple(words[start : start + length]))
-                        if found:
-                            starts[start] = max(length, starts.get(start, 0))
-                            items |= found
-        spans = []
-        for start in sorted(starts):
-            last = start + starts[start]
-            if spans and start <= spans[-1]["last"]:
-                spans[-1]["last"] = max(last, spans[-1]["last"])
-            else:
-                spans.append({"first": start, "last": last})
-        return spans, [item for item in items if item is not None]
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
         for ids, texts in id_text_pieces(batches):
             words = [alphanumeric_words(text) for text in texts]
-            marks = [mark(found) for found in words]
+            marks = [index.search(found) for found in words]
             yield pa.RecordBatch.from_arrays(
                 [
                     ids,
@@ -120,9 +187,9 @@ def benchmark_marks(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PAS
     found = []
     for k in range(passes):
         part = items.where(F.pmod(F.hash("item_id", "text"), F.lit(passes)) == k)
-        windows = item_windows([(row.id, row.text and bytes(row.text)) for row in part.select(F.col("item_id").cast("string").alias("id"), "text").collect()])
-        uses = word_uses(docs, {word for window in windows for word in window}) if windows else {}
-        found.append(_marks(docs, windows, rarest_words(windows, uses)))
+        index = PassageIndex([(row.id, row.text and bytes(row.text)) for row in part.select(F.col("item_id").cast("string").alias("id"), "text").collect()])
+        index.rank(word_uses(docs, index.numbers) if index.numbers else np.zeros(0, np.int64))
+        found.append(_marks(docs, index))
     if passes == 1:
         return found[0].drop("digest")
     joined = reduce(DataFrame.unionAll, found).groupBy("doc_id", "digest").agg(
