@@ -11,13 +11,15 @@ found pairs can be alike enough.
 
 Equal sets are handled as one. Close pairs join sets into families, and only a
 spanning forest of these pairs leaves a task. Inside a family, full sets are
-compared, in parts of bounded size, again without listing the pairs of a group.
+compared, again without listing the pairs of a group. A large group is cut into
+parts that each also hold a few leaders of the group. That joins most near copies,
+and only what is still apart from them is compared with all parts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -106,26 +108,17 @@ def most_different(percent: int) -> int:
     return math.ceil(SIGNATURE * apart + 4 * math.sqrt(SIGNATURE * apart * (1 - apart)))
 
 
-def paired_parts(rows: DataFrame, parts: Column, group: str) -> DataFrame:
-    """Deal the rows of each group to tasks that each see two parts of it, ``low`` and ``high``.
-
-    Any two rows of a group meet in the task of their parts, so no task holds a large
-    group. Rows are sorted by group and parts.
-    """
-    rows = rows.withColumn("part", F.pmod(F.hash("node"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    rows = rows.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
-    return rows.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high")
-
-
 def spanning_links(group: pa.Table, alike) -> pa.RecordBatch:
     """Links ``a, b`` that join the rows of two parts as all their links would.
 
     ``alike(i, rest)`` tells which rows of ``rest`` are linked with row ``i``. Rows that
-    are already joined are not compared again.
+    are already joined, here or by an equal ``component``, are not compared again.
     """
     part, node = group["part"].to_numpy(), group["node"].to_numpy()
     low, high = group["low"][0].as_py(), group["high"][0].as_py()
     label, found = np.arange(len(part)), []
+    if "component" in group.column_names:
+        label = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
     for i in np.flatnonzero(part == low):
         rest = np.arange(i + 1, len(part)) if low == high else np.flatnonzero(part == high)
         rest = rest[label[rest] != label[i]]
@@ -137,15 +130,69 @@ def spanning_links(group: pa.Table, alike) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def close_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links that join all sets of a bucket whose signatures and sizes allow ``percent``.
+def leaders() -> Column:
+    """Up to three nodes of a group, which stand for it in each of its parts."""
+    return F.array(F.min("node"), F.max("node"), F.min_by("node", F.xxhash64("node")))
+
+
+def joined_groups(nodes: DataFrame, groups: DataFrame, add_data: Callable[[DataFrame], DataFrame], search: Callable) -> DataFrame:
+    """``node, component`` as all links between members of one group would join them.
 
-    ``rows`` has ``key, members, node, size, signature``.
+    ``nodes`` has ``group, node`` and ``groups`` has ``group, parts, leaders``. ``add_data``
+    adds what ``search`` compares to rows with a ``node``; ``search`` gives the links of
+    rows sorted by ``group, low, high``.
+
+    Each member is first compared inside its part, which also holds the group's leaders.
+    In groups that this does not join, the members outside the most frequent component
+    are then compared with all parts. The rows sent thus grow with the size of a group
+    and with the number of its members that are apart.
+    """
+    store = lambda df, name: materialize(df, job_dir(nodes.sparkSession, name))
+    own = F.pmod(F.hash("node"), F.col("parts"))
+
+    def links(dealt: DataFrame) -> DataFrame:
+        places = ["group", "low", "high"]
+        return store(dealt.repartition(*places).sortWithinPartitions(*places).mapInArrow(search, "a bigint, b bigint").distinct(), "group_links")
+
+    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    places = F.when(F.array_contains("leaders", F.col("node")), everywhere).otherwise(F.array(own))
+    members = nodes.join(groups, "group").select("group", "node", places.alias("places"))
+    first = add_data(members).withColumn("part", F.explode("places")).drop("places")
+    found = links(first.withColumns({"low": F.col("part"), "high": F.col("part")}))
+    components = component_ids(found)
+
+    large = groups.where("parts > 1").select("group", "parts")
+    if large.isEmpty():
+        return components
+    components = store(components, "group_components")
+    placed = nodes.join(large, "group").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = store(placed.select("group", "node", "parts", "component"), "large_groups")
+    sizes = placed.groupBy("group", "component").agg(F.count("*").alias("size"))
+    apart = (F.sum("size") - F.max("size")) / F.sum("size")
+    split = sizes.groupBy("group").agg(F.max_by("component", F.struct("size", "component")).alias("main"), apart.alias("apart")).where("apart > 0")
+    split = store(placed.join(split, "group").withColumn("apart_parts", F.ceil(F.col("apart") * F.col("parts")).cast("int")), "split_groups")
+    if split.isEmpty():
+        return components
+
+    place = lambda part, low, high: F.struct(part.alias("part"), low.alias("low"), high.alias("high"))
+    mine = -1 - F.pmod(F.hash("node"), F.col("apart_parts"))
+    met = F.transform(F.sequence(F.lit(1), F.col("apart_parts")), lambda k: place(own, -k, own))
+    meets = F.transform(everywhere, lambda k: place(mine, mine, k))
+    places = F.when(F.col("component") != F.col("main"), F.concat(met, meets)).otherwise(met)
+    rest = split.select("group", "node", "component", places.alias("places"))
+    rest = add_data(rest).withColumn("place", F.explode("places")).select("*", "place.*").drop("place", "places")
+    return component_ids(found.union(links(rest)))
+
+
+def close_families(keys: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``node, component`` of sets joined by pairs whose signatures and sizes allow ``percent``.
+
+    ``keys`` has ``group, node`` for every key of a set, ``nodes`` has ``node, size, signature``.
     """
     most = most_different(percent)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["key", "low", "high"]):
+        for group in sorted_groups(batches, ["group", "low", "high"]):
             size = group["size"].to_numpy()
             signed = group["signature"].combine_chunks().flatten().to_numpy().reshape(-1, SIGNATURE)
 
@@ -156,19 +203,21 @@ def close_links(rows: DataFrame, percent: int) -> DataFrame:
 
             yield spanning_links(group, alike)
 
-    parts = F.ceil(F.col("members") / BUCKET_PART).cast("int")
-    return paired_parts(rows, parts, "key").mapInArrow(search, "a bigint, b bigint").distinct()
+    buckets = keys.groupBy("group").agg(F.count("*").alias("members"), leaders().alias("leaders")).where("members > 1")
+    buckets = buckets.select("group", F.ceil(F.col("members") / BUCKET_PART).cast("int").alias("parts"), "leaders")
+    buckets = materialize(buckets, job_dir(keys.sparkSession, "buckets"))
+    return joined_groups(keys, buckets, lambda members: members.join(nodes, "node"), search)
 
 
-def confirmed_links(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links that join all documents of a family whose full sets are alike by ``percent``.
+def confirmed_components(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node, component`` of the documents of families joined by full sets alike by ``percent``.
 
-    ``families`` has ``family, node, size``. Up to a bounded number, the ids are sent
+    ``families`` has ``group, node, size``. Up to a bounded number, the ids are sent
     to the texts, which then are not shuffled as a whole.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["family", "low", "high"]):
+        for group in sorted_groups(batches, ["group", "low", "high"]):
             sets = [shingle_set(text, width) for text in group["text"].to_pylist()]
             sizes = np.array([len(x) for x in sets])
             starts = np.cumsum(sizes) - sizes
@@ -182,14 +231,17 @@ def confirmed_links(families: DataFrame, docs: DataFrame, width: int, percent: i
 
             yield spanning_links(group, alike)
 
-    totals = families.groupBy("family").agg(F.ceil(F.sum("size") / FAMILY_PART).cast("int").alias("parts"))
-    wanted = families.join(totals, "family").select(F.col("node").alias("wanted"), "family", "parts")
-    wanted = materialize(wanted, job_dir(docs.sparkSession, "families"))
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    rows = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
-    rows = rows.join(wanted, F.col("node") == F.col("wanted")).drop("wanted")
-    return paired_parts(rows, F.col("parts"), "family").mapInArrow(compare, "a bigint, b bigint")
+    store = lambda df, name: materialize(df, job_dir(docs.sparkSession, name))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
+
+    def with_texts(members: DataFrame) -> DataFrame:
+        wanted = store(members, "wanted_texts")
+        return texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "node")
+
+    families = store(families, "families")
+    parts = F.ceil(F.sum("size") / FAMILY_PART).cast("int")
+    groups = store(families.groupBy("group").agg(parts.alias("parts"), leaders().alias("leaders")), "family_parts")
+    return joined_groups(families.select("group", "node"), groups, with_texts, compare)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -211,15 +263,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = nodes.groupBy("doc_id").agg(F.min_by(F.struct("n_shingles", "signature", "keys"), F.struct("mark", "check")).alias("first")).select("doc_id", "first.*")
     nodes = store(nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "signature", "keys"), "shingle_set_keys")
 
-    keys = nodes.select("node", F.explode("keys").alias("key"))
-    buckets = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = keys.join(store(buckets, "buckets"), "key")
-
-    close = close_links(shared.join(nodes.select("node", "size", "signature"), "node"), percent)
-    families = component_ids(close).withColumnRenamed("component", "family").join(nodes.select("node", "size"), "node")
-    links = confirmed_links(families, docs, width, percent)
-
-    components = component_ids(links)
+    keys = nodes.select(F.explode("keys").alias("group"), "node")
+    families = close_families(keys, nodes.select("node", "size", "signature"), percent).withColumnRenamed("component", "group")
+    components = confirmed_components(families.join(nodes.select("node", "size"), "node"), docs, width, percent)
     labels = sets.join(components, "node", "left").select("mark", "check", F.coalesce("component", "node").alias("component"))
     found = signed.select("doc_id", "n_shingles", "mark", "check").join(store(labels, "set_components"), ["mark", "check"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
