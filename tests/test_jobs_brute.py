@@ -5,12 +5,12 @@ import io
 import json
 import os
 import re
+from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
 
 from recordweave.plans import ledger, logs, records, sequences
-from recordweave.sources.landed_files import ACCESS_LINE
 from tests import brute
 
 
@@ -177,11 +177,19 @@ def test_csv_parser_brute(spark, sf):
 
 
 def test_access_regex_brute(spark, sf):
-    pattern = re.compile(ACCESS_LINE)
+    """Every column against a plain parser with its own pattern."""
+    line_form = re.compile(r'(\S+) - - \[([^]]+)\] "(\S+) (\S+) \S+" (\d+) (\d+|-) "([^"]*)"')
     expected = []
     for path, body in zip(*[_drops(sf, "landing/access/")[c] for c in ("path", "body")]):
         for i, line in enumerate(_py_lines(body), start=1):
-            m = pattern.match(line)
-            expected.append((path, i, m.group(1) if m else None, int(m.group(6)) if m else None))
-    got = ledger.read_access_regex(spark, sf).select("path", "line_no", "ip", "status").collect()
-    assert sorted(repr(tuple(r)) for r in got) == sorted(repr(e) for e in expected)
+            m = line_form.fullmatch(line)
+            parsed = [None] * 7
+            if m:
+                ip, time, method, url, status, size, agent = m.groups()
+                at = datetime.strptime(time, "%d/%b/%Y:%H:%M:%S %z").astimezone(timezone.utc)
+                parsed = [ip, f"{at:%Y-%m-%d %H:%M:%S}", method, url, int(status), None if size == "-" else int(size), agent]
+            expected.append((path, i, *parsed))
+    got = ledger.read_access_regex(spark, sf)
+    assert got.columns == ["path", "line_no", "ip", "ts", "method", "url", "status", "bytes", "agent"]
+    got = got.withColumn("ts", got["ts"].cast("string")).collect()
+    assert sorted(repr(tuple(r)) for r in got) == sorted(map(repr, expected))
